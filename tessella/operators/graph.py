@@ -189,47 +189,52 @@ def _ensure_converged(name: str, rounds: int, cap: int, done: bool) -> None:
 
 
 def page_rank(
-    g: Graph, tol: float = 1e-4, reset: float = 0.15, max_iter: int = 200, fixed_iter: int | None = None
+    g: Graph,
+    tol: float = 1e-4,
+    reset: float = 0.15,
+    max_iter: int = 200,
+    fixed_iter: int | None = None,
+    check_every: int = 3,
 ) -> tuple[DataFrame, int]:
     """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum(r(u) / out_deg(u))`` over every edge.
 
-    Runs until the largest change is below ``tol`` (or exactly ``fixed_iter`` rounds).
-    Returns ``(ranks(id, rank), rounds)``; raises ``NotConverged`` at ``max_iter``.
+    Weights are ignored, parallel edges each count and vertices without out-edges do
+    not redistribute. Runs until the largest change of one round is below ``tol`` (or
+    exactly ``fixed_iter`` rounds). Every ``check_every`` rounds the state is saved to
+    the checkpoint folder and the last round's change is read from it; each row keeps
+    its previous rank, so the check needs no extra join. Returns ``(ranks(id, rank),
+    rounds)`` and raises ``NotConverged`` at ``max_iter``.
     """
     edges = g.edges.select("src", "dst")
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_deg"))
-    ids = g.vertices.select("id")
-    # Each edge carries 1/out_deg(src) so a round is one join and one sum.
+    # Each edge carries 1/out_deg(src), so a round is one join and one sum.
     weighted = cut_lineage(
         edges.join(out_deg.withColumnRenamed("id", "src"), "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")
         )
     )
-    ranks = cut_lineage(ids.select("id", F.lit(1.0).alias("rank")))
+    state = cut_lineage(g.vertices.select("id", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("prev")))
     cap = fixed_iter if fixed_iter is not None else max_iter
-    rounds, done = 0, False
+    rounds, done = 0, fixed_iter is not None
     while rounds < cap:
         contrib = (
-            weighted.join(ranks.withColumnRenamed("id", "src"), "src")
+            weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
         )
-        new = ids.join(contrib, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank")
+        state = state.select("id", F.col("rank").alias("prev")).join(contrib, "id", "left").select(
+            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"), "prev"
         )
-        new = cut_lineage(new)
         rounds += 1
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
-        ranks = new
-        if fixed_iter is None and (delta is None or delta < tol):
-            done = True
-            break
-    if fixed_iter is not None:
-        done = True
+        if rounds % check_every == 0 or rounds == cap:
+            state = cut_lineage(state)
+            if fixed_iter is None:
+                delta = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+                if delta is None or delta < tol:
+                    done = True
+                    break
     _ensure_converged("page_rank", rounds, cap, done)
-    return ranks, rounds
+    return state.select("id", "rank"), rounds
 
 
 def _undirected_simple(edges: DataFrame) -> DataFrame:

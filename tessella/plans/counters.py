@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessella.functions.numbers import LONG_MAX, LONG_MIN
 from tessella.operators import cells as K
 from tessella.plans.common import load, out_path, report
+from tessella.plans import sql_fragments as _q
 from tessella.sources.store import path_exists, publish, read_batches, write_batch
 
 # Default point in time for snapshots and upsert batches: 2026-04-01T00:00:00Z in milliseconds.
@@ -68,3 +69,41 @@ def upsert_counter_cells(spark: SparkSession, root: str, t: int = DEFAULT_VERSIO
         write_batch(cells.where(F.col("version") < t), path, "base")
     write_batch(cells.where(F.col("version") >= t), path, f"from-{t}")
     return K.live_cells(read_batches(spark, path))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+CHECK_COUNTER_MUTATIONS_SQL = """
+SELECT mutation_id, CAST(count(*) FILTER (WHERE NOT is_delete AND (
+         NOT regexp_full_match(value, '[+-]?[0-9]+') OR TRY_CAST(value AS BIGINT) IS NULL
+         OR TRY_CAST(value AS BIGINT) >= 100)) AS INTEGER) AS n_violations,
+       count(*) FILTER (WHERE NOT is_delete AND (
+         NOT regexp_full_match(value, '[+-]?[0-9]+') OR TRY_CAST(value AS BIGINT) IS NULL
+         OR TRY_CAST(value AS BIGINT) >= 100)) = 0 AS accepted
+FROM (SELECT DISTINCT * FROM counter_cells) c GROUP BY mutation_id
+"""
+
+_STORED_LIVE = _q.LIVE_CELLS.format(table="(" + _q.ACCEPTED_COUNTERS + ")")
+
+COUNTER_VALUE_BETWEEN_SQL = (
+    "SELECT * FROM (" + _STORED_LIVE + ") lc"
+    " WHERE CAST(value AS BIGINT) > -9223372036854775808 AND CAST(value AS BIGINT) < 9223372036854775807"
+)
+
+SUM_COUNTERS_SQL = (
+    "WITH s AS (" + _q.ACCEPTED_COUNTERS + "),"
+    " d AS (SELECT row_id, family, qualifier, max(version) AS dv FROM s WHERE is_delete GROUP BY ALL)"
+    " SELECT s.row_id, s.family, s.qualifier,"
+    " CAST(least(greatest(sum(CAST(s.value AS HUGEINT)), -9223372036854775808), 9223372036854775807) AS VARCHAR) AS total"
+    " FROM s LEFT JOIN d USING (row_id, family, qualifier)"
+    " WHERE NOT s.is_delete AND (d.dv IS NULL OR s.version > d.dv) GROUP BY s.row_id, s.family, s.qualifier"
+)
+
+COUNTER_SNAPSHOT_SQL = _q.LIVE_CELLS.format(
+    table="(SELECT * FROM (" + _q.ACCEPTED_COUNTERS + ") a WHERE version <= 1775001600000)"
+)
+
+UPSERT_COUNTER_CELLS_SQL = _STORED_LIVE
+
+STREAM_COUNTER_SUMS_SQL = SUM_COUNTERS_SQL

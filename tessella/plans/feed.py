@@ -11,6 +11,7 @@ from tessella.operators import search
 from tessella.operators.cells import live_cells
 from tessella.operators.sampling import split_points
 from tessella.plans.common import file_count, load, out_path, report
+from tessella.plans import sql_fragments as _q
 from tessella.sources import feed as fd
 from tessella.sources.store import publish, read_published
 
@@ -116,3 +117,27 @@ def _status_splits(statuses: DataFrame, rate: float, n: int, seed: int) -> DataF
     # Every status line is one draw, so repeated ids are sampled independently.
     ids = statuses.select("file", "line_no", F.col("s.id").cast("string").alias("row_id"))
     return split_points(ids, "row_id", rate, n, seed, sample_columns=["file", "line_no"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+
+READ_POSTS_SQL = _q.posts(json_files_only=True)
+
+ENGLISH_POSTS_SQL = "SELECT * FROM (" + READ_POSTS_SQL + ") p WHERE user_lang = 'en'"
+
+QUARANTINE_BAD_POSTS_SQL = "SELECT file, line_no, line FROM post_json WHERE NOT coalesce(json_valid(line), false)"
+
+ENGLISH_POST_SEARCH_SQL = (
+    "SELECT CAST(id AS VARCHAR) AS id, screenname, text FROM (" + ENGLISH_POSTS_SQL + ") p"
+    " WHERE CAST(id AS VARCHAR) IN (SELECT id FROM ("
+    + _q.terms("SELECT CAST(id AS VARCHAR) AS id, text FROM (" + ENGLISH_POSTS_SQL + ") e")
+    + ") t WHERE term IN ('with', 'from'))"
+)
+
+STREAM_TERM_INDEX_SQL = (
+    "SELECT term, id FROM ("
+    + _q.terms("SELECT CAST(id AS VARCHAR) AS id, text FROM (" + ENGLISH_POSTS_SQL + ") e")
+    + ") t"
+)

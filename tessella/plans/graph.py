@@ -160,3 +160,132 @@ def follower_graph_report(spark: SparkSession, root: str) -> DataFrame:
         .join(accounts(spark, root), "id")
         .select("screen_name", "component", "rank")
     )
+
+
+# SQL run over the ``accounts`` view: screen names of accounts with lo < age < hi.
+YOUNG_ACCOUNT_NAMES_SQL = "SELECT screen_name FROM accounts WHERE age > {lo} AND age < {hi}"
+
+
+def young_account_names(spark: SparkSession, root: str, lo: int = 19, hi: int = 30) -> DataFrame:
+    """Screen names of accounts aged strictly between ``lo`` and ``hi``, in SQL over a named view."""
+    load(spark, root, "accounts").createOrReplaceTempView("accounts")
+    return spark.sql(YOUNG_ACCOUNT_NAMES_SQL.format(lo=int(lo), hi=int(hi)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+_VERTICES = """
+SELECT account_id AS id, screen_name, age, true AS known FROM accounts
+UNION ALL
+SELECT id, NULL, NULL, false FROM (SELECT src AS id FROM follows UNION SELECT dst FROM follows) e
+WHERE id NOT IN (SELECT account_id FROM accounts)
+"""
+
+BUILD_FOLLOW_GRAPH_SQL = _VERTICES
+
+GRAPH_SIZE_SQL = "SELECT (SELECT count(*) FROM (" + _VERTICES + ") v) AS n_vertices, (SELECT count(*) FROM follows) AS n_edges"
+
+FOLLOWER_DEGREES_SQL = (
+    "SELECT v.id, coalesce(i.n, 0) AS in_deg, coalesce(o.n, 0) AS out_deg, coalesce(i.n, 0) + coalesce(o.n, 0) AS deg"
+    " FROM (" + _VERTICES + ") v"
+    " LEFT JOIN (SELECT dst AS id, count(*) AS n FROM follows GROUP BY dst) i ON v.id = i.id"
+    " LEFT JOIN (SELECT src AS id, count(*) AS n FROM follows GROUP BY src) o ON v.id = o.id"
+)
+
+ACCOUNTS_OVER_30_SQL = "SELECT account_id AS id, screen_name, age FROM accounts WHERE age > 30"
+
+BALANCED_VERTICES_SQL = (
+    "SELECT d.id, v.screen_name, d.in_deg, d.out_deg FROM (" + FOLLOWER_DEGREES_SQL + ") d"
+    " JOIN (" + _VERTICES + ") v ON d.id = v.id WHERE d.in_deg = d.out_deg"
+)
+
+FOLLOW_TRIPLETS_SQL = """
+SELECT f.src, f.dst, f.weight, s.screen_name AS src_name, s.age AS src_age, d.screen_name AS dst_name,
+       d.age AS dst_age, d.age - s.age AS age_gap
+FROM follows f LEFT JOIN accounts s ON f.src = s.account_id LEFT JOIN accounts d ON f.dst = d.account_id
+"""
+
+REVERSE_FOLLOWS_SQL = "SELECT dst AS src, src AS dst, weight FROM follows"
+
+ADULT_SUBGRAPH_SQL = """
+SELECT f.src, f.dst, f.weight FROM follows f
+WHERE f.src IN (SELECT account_id FROM accounts WHERE age >= 30)
+  AND f.dst IN (SELECT account_id FROM accounts WHERE age >= 30)
+"""
+
+MERGE_PARALLEL_EDGES_SQL = "SELECT src, dst, count(*) AS n_edges, sum(weight) AS weight FROM follows GROUP BY src, dst"
+
+COLLECT_FOLLOWERS_SQL = (
+    "SELECT v.id, coalesce(list_sort(f.l), []) AS followers FROM (" + _VERTICES + ") v"
+    " LEFT JOIN (SELECT dst, list(src) AS l FROM follows GROUP BY dst) f ON v.id = f.dst"
+)
+
+FOLLOWER_AGE_TOTALS_SQL = """
+SELECT f.dst AS id, count(*) AS n_msgs, sum(a.age) AS age_sum
+FROM follows f JOIN accounts a ON f.src = a.account_id WHERE a.age IS NOT NULL GROUP BY f.dst
+"""
+
+OLDEST_FOLLOWER_SQL = (
+    "WITH best AS (SELECT f.dst AS id, arg_max(f.src, struct_pack(h := a.age IS NOT NULL, g := coalesce(a.age, 0), n := -f.src)) AS fid"
+    " FROM follows f LEFT JOIN accounts a ON f.src = a.account_id GROUP BY f.dst)"
+    " SELECT v.id, v.screen_name AS name, b.fid AS follower_id, fa.screen_name AS follower_name, fa.age AS follower_age"
+    " FROM (" + _VERTICES + ") v LEFT JOIN best b ON v.id = b.id LEFT JOIN accounts fa ON b.fid = fa.account_id"
+)
+
+_SIMPLE = "SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM follows WHERE src <> dst"
+
+FOLLOWER_TRIANGLES_SQL = (
+    "WITH e AS (" + _SIMPLE + "),"
+    " t AS (SELECT e1.a AS x, e1.b AS y, e2.b AS z FROM e e1 JOIN e e2 ON e1.b = e2.a"
+    " JOIN e e3 ON e3.a = e1.a AND e3.b = e2.b),"
+    " c AS (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t)"
+    " SELECT v.id, coalesce(n, 0) AS triangles FROM (" + _VERTICES + ") v"
+    " LEFT JOIN (SELECT id, count(*) AS n FROM c GROUP BY id) k ON v.id = k.id"
+)
+
+_UNDIRECTED_REACH = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM {edges} UNION SELECT dst, src FROM {edges}),
+reach(a, b) AS (SELECT id, id FROM {verts} UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a)
+SELECT a AS id, min(b) AS component FROM reach GROUP BY a
+"""
+
+FOLLOWER_COMPONENTS_SQL = (
+    "SELECT c.id, x.screen_name, c.component FROM ("
+    + _UNDIRECTED_REACH.format(edges="follows", verts="(SELECT src AS id FROM follows UNION SELECT dst FROM follows)")
+    + ") c JOIN accounts x ON c.id = x.account_id"
+)
+
+_ADULT_EDGES = (
+    "(SELECT src, dst FROM follows WHERE src IN (SELECT account_id FROM accounts WHERE age >= 30)"
+    " AND dst IN (SELECT account_id FROM accounts WHERE age >= 30))"
+)
+
+ADULT_COMPONENTS_SQL = (
+    "SELECT c.id, x.screen_name, c.component FROM ("
+    + _UNDIRECTED_REACH.format(edges=_ADULT_EDGES, verts="(SELECT account_id AS id FROM accounts WHERE age >= 30)")
+    + ") c JOIN accounts x ON c.id = x.account_id"
+)
+
+STRONG_COMPONENTS_SQL = (
+    "WITH RECURSIVE e AS (SELECT DISTINCT src AS a, dst AS b FROM follows WHERE src <> dst),"
+    " v AS (SELECT id FROM (" + _VERTICES + ") vv),"
+    " reach(a, b) AS (SELECT id, id FROM v UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a)"
+    " SELECT r1.a AS id, min(r1.b) AS component FROM reach r1 JOIN reach r2 ON r1.a = r2.b AND r1.b = r2.a GROUP BY r1.a"
+)
+
+HOPS_TO_ACCOUNT_SQL = (
+    "WITH RECURSIVE h(id, hops) AS (SELECT id, 0 FROM (" + _VERTICES + ") v WHERE id = 12"
+    " UNION SELECT f.src, h.hops + 1 FROM h JOIN follows f ON f.dst = h.id WHERE h.hops < 100)"
+    " SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM h GROUP BY id"
+)
+
+YOUNG_ACCOUNT_NAMES_REFERENCE_SQL = "SELECT screen_name FROM accounts WHERE age > 19 AND age < 30"
+
+SOCIAL_GRAPH_REPORT_SQL = (
+    "SELECT v.id, v.screen_name, v.age, d.in_deg, d.out_deg, o.follower_id AS oldest_follower_id,"
+    " a.component AS adult_component FROM (" + _VERTICES + ") v"
+    " JOIN (" + FOLLOWER_DEGREES_SQL + ") d ON v.id = d.id"
+    " JOIN (" + OLDEST_FOLLOWER_SQL + ") o ON v.id = o.id"
+    " LEFT JOIN (" + ADULT_COMPONENTS_SQL + ") a ON v.id = a.id"
+)

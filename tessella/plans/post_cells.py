@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessella.operators import cells as K
 from tessella.operators import geo, search
 from tessella.plans.common import file_count, load, out_path
+from tessella.plans import sql_fragments as _q
 from tessella.sources.feed import parse_statuses
 from tessella.sources.store import publish
 
@@ -214,3 +215,102 @@ def search_terms_in_box(
     box_ids = geo.box_hits(build_geo_index(spark, root), _box(box))
     both = text_hits.join(box_ids, "id", "inner")
     return _located_records(spark, root, both)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+
+LATEST_POST_CELLS_SQL = _q.live_cells("tweet_cells")
+
+POSTS_FROM_CELLS_SQL = (
+    "SELECT row_id AS id,"
+    " max(CASE WHEN family = 'tweet' AND qualifier = 'text' THEN value END) AS text,"
+    " max(CASE WHEN family = 'tweet' AND qualifier = 'created_at' THEN value END) AS created_at,"
+    " max(CASE WHEN family = 'tweet' AND qualifier = 'lat' THEN value END) AS lat,"
+    " max(CASE WHEN family = 'tweet' AND qualifier = 'lon' THEN value END) AS lon,"
+    " max(CASE WHEN family = 'user' AND qualifier = 'id' THEN value END) AS user_id,"
+    " max(CASE WHEN family = 'user' AND qualifier = 'screenname' THEN value END) AS screenname,"
+    " max(CASE WHEN family = 'user' AND qualifier = 'lang' THEN value END) AS lang"
+    " FROM (" + _q.live_cells("tweet_cells") + ") lc GROUP BY row_id"
+)
+
+SCAN_POST_RANGE_SQL = (
+    "SELECT row_id, family, qualifier, value FROM (" + _q.live_cells("tweet_cells") + ") lc"
+    " ORDER BY row_id, family, qualifier"
+)
+
+POSTS_TABLE_COUNTS_SQL = (
+    "SELECT count(*) AS n_cells, count(DISTINCT row_id) AS n_rows FROM (" + _q.live_cells("tweet_cells") + ") lc"
+)
+
+POST_TEXTS_PAGE_SQL = (
+    "SELECT row_id, value AS text FROM (" + _q.live_cells("tweet_cells") + ") lc"
+    " WHERE family = 'tweet' AND qualifier = 'text' ORDER BY row_id LIMIT 10 OFFSET 0"
+)
+
+ENUMERATE_POST_ROWS_SQL = (
+    "SELECT row_id, family, qualifier, version, value FROM ("
+    " SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY family, qualifier) AS k"
+    " FROM (" + _q.live_cells("tweet_cells") + ") lc) f WHERE k = 1"
+)
+
+LOOKUP_POST_ROWS_SQL = (
+    "SELECT row_id, family, qualifier, value FROM (" + _q.live_cells("tweet_cells") + ") lc"
+    " WHERE row_id IN (SELECT CAST(CAST(json_extract(line, '$.id') AS BIGINT) AS VARCHAR) FROM post_json"
+    " WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.id') NOT IN ('NULL')"
+    " AND json_type(line, '$.text') NOT IN ('NULL') AND json_type(line, '$.user') NOT IN ('NULL')"
+    " AND json_extract(line, '$.delete') IS NULL AND json_extract(line, '$.limit') IS NULL)"
+)
+
+POST_TERMS_SQL = _q.terms(_q.live_texts())
+
+BUILD_TERM_INDEX_SQL = "SELECT term, id FROM (" + POST_TERMS_SQL + ") t"
+
+TERM_POST_COUNTS_SQL = "SELECT term, count(*) AS n_posts FROM (" + POST_TERMS_SQL + ") t GROUP BY term"
+
+_RECORDS = (
+    "SELECT row_id AS id,"
+    " max(CASE WHEN family = 'user' AND qualifier = 'screenname' THEN value END) AS screenname,"
+    " max(CASE WHEN family = 'tweet' AND qualifier = 'text' THEN value END) AS text,"
+    " TRY_CAST(max(CASE WHEN family = 'tweet' AND qualifier = 'lat' THEN value END) AS DOUBLE) AS lat,"
+    " TRY_CAST(max(CASE WHEN family = 'tweet' AND qualifier = 'lon' THEN value END) AS DOUBLE) AS lon"
+    " FROM (" + _q.live_cells("tweet_cells") + ") lc GROUP BY row_id"
+)
+
+SEARCH_ANY_TERMS_SQL = (
+    "SELECT id, screenname, text FROM (" + _RECORDS + ") r WHERE id IN"
+    " (SELECT id FROM (" + POST_TERMS_SQL + ") t WHERE term IN ('with', 'from'))"
+)
+
+SEARCH_ALL_TERMS_SQL = (
+    "SELECT id, screenname, text FROM (" + _RECORDS + ") r WHERE id IN"
+    " (SELECT id FROM (" + POST_TERMS_SQL + ") t WHERE term IN ('with', 'from')"
+    " GROUP BY id HAVING count(DISTINCT term) = 2)"
+)
+
+LOCATED_POSTS_SQL = _q.located()
+
+BUILD_GEO_INDEX_SQL = "SELECT " + _q.z_key("lat", "lon") + " AS z, id FROM (" + _q.located() + ") p"
+
+_DLAT, _DLON = _q.z_decode("z")
+_CANDIDATES = (
+    "SELECT id, z, (" + _DLAT + ") BETWEEN 38.0 AND 40.0 AND (" + _DLON + ") BETWEEN -78.0 AND -76.0 AS inside"
+    " FROM (" + BUILD_GEO_INDEX_SQL + ") g WHERE z BETWEEN '1120820000000000' AND '1130040000000000'"
+)
+
+SEARCH_GEO_BOX_SQL = (
+    "SELECT id, screenname, lat, lon, text FROM (" + _RECORDS + ") r"
+    " WHERE id IN (SELECT id FROM (" + _CANDIDATES + ") c WHERE inside)"
+)
+
+GEO_BOX_SCAN_STATS_SQL = (
+    "SELECT count(*) AS n_read, count(*) FILTER (WHERE inside) AS n_kept,"
+    " count(*) FILTER (WHERE NOT inside) AS n_discarded FROM (" + _CANDIDATES + ") c"
+)
+
+SEARCH_TERMS_IN_BOX_SQL = (
+    "SELECT id, screenname, lat, lon, text FROM (" + _RECORDS + ") r"
+    " WHERE id IN (SELECT id FROM (" + _CANDIDATES + ") c WHERE inside)"
+    " AND id IN (SELECT id FROM (" + POST_TERMS_SQL + ") t WHERE term IN ('with', 'from'))"
+)

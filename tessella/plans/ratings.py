@@ -5,8 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tessella.operators.relational import between_exclusive
 from tessella.plans.common import load
+from tessella.sources.text import read_delimited
+
+# Field layouts of the '::'-delimited catalogue and rating files.
+MOVIE_FILE_SCHEMA = T.StructType(
+    [T.StructField("movie_id", T.LongType()), T.StructField("title", T.StringType()), T.StructField("genres", T.StringType())]
+)
+RATING_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.IntegerType()),
+        T.StructField("movie_id", T.IntegerType()),
+        T.StructField("rating", T.IntegerType()),
+        T.StructField("epoch_seconds", T.LongType()),
+    ]
+)
 
 # SQL of the five-star title query, run over views named ``movies`` and ``ratings``.
 FIVE_STAR_TITLES_SQL = """
@@ -96,6 +112,13 @@ def five_star_report_of(spark: SparkSession, movies_df: DataFrame, ratings_df: D
     return rows.select(F.format_string("\n---\nMovie: %s\nRating: %d", "title", "rating").alias("value"))
 
 
+def five_star_report_from_files(spark: SparkSession, movies_path: str, ratings_path: str) -> DataFrame:
+    """Whole SQL job over '::'-delimited movie and rating files: one report string per five-star rating."""
+    movies_df = read_delimited(spark, movies_path, "::", MOVIE_FILE_SCHEMA)
+    ratings_df = read_delimited(spark, ratings_path, "::", RATING_FILE_SCHEMA)
+    return five_star_report_of(spark, movies_df, ratings_df)
+
+
 def user_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per rating user."""
     return ratings(spark, root).groupBy("user_id").agg(F.avg("rating").alias("mean_rating"))
@@ -133,3 +156,54 @@ def title_gender_rating(spark: SparkSession, root: str) -> DataFrame:
     titles = movies(spark, root).select(F.col("movie_id").cast("int").alias("movie_id"), "title")
     facts = ratings(spark, root).join(people, "user_id").join(titles, "movie_id")
     return facts.groupBy("title", "gender").agg(F.avg("rating").alias("mean_rating")).orderBy("title")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+RATING_FACTS_SQL = """
+SELECT CAST(r.user_id AS BIGINT) AS user_id, CAST(r.movie_id AS BIGINT) AS movie_id, r.rating, r.epoch_seconds,
+       u.gender, u.age, u.occupation
+FROM ratings r JOIN raters u ON r.user_id = u.user_id JOIN movies m ON r.movie_id = m.movie_id
+"""
+
+MOVIE_RATINGS_JOIN_SQL = """
+SELECT m.movie_id, m.title, m.genres, r.user_id, r.rating, r.epoch_seconds
+FROM movies m JOIN ratings r ON r.movie_id = m.movie_id
+"""
+
+TITLE_PREFIX_MEAN_SQL = """
+SELECT avg(r.rating) AS mean_rating, count(*) AS n
+FROM ratings r JOIN movies m ON r.movie_id = m.movie_id WHERE starts_with(m.title, 'Bra')
+"""
+
+ACTION_TITLES_SQL = "SELECT title FROM movies WHERE genres LIKE '%Action%'"
+
+FIVE_STAR_RATINGS_SQL = "SELECT * FROM ratings WHERE rating = 5"
+
+FIVE_STAR_REPORT_SQL = (
+    "SELECT concat(chr(10), '---', chr(10), 'Movie: ', m.title, chr(10), 'Rating: ', CAST(r.rating AS VARCHAR)) AS value"
+    " FROM ratings r JOIN movies m ON r.movie_id = m.movie_id WHERE r.rating = 5"
+)
+
+USER_MEAN_RATING_SQL = "SELECT user_id, avg(rating) AS mean_rating FROM ratings GROUP BY user_id"
+
+USER_RATING_SUMMARY_SQL = """
+SELECT user_id, avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM ratings GROUP BY user_id
+"""
+
+TEEN_RATERS_SQL = "SELECT * FROM raters WHERE age > 12 AND age < 20"
+
+MEAN_AGE_BY_GENDER_SQL = "SELECT gender, avg(age) AS mean_age FROM raters GROUP BY gender"
+
+MOVIE_MEAN_RATING_SQL = """
+SELECT m.movie_id, avg(r.rating) AS mean_rating FROM movies m JOIN ratings r ON r.movie_id = m.movie_id
+GROUP BY m.movie_id
+"""
+
+TITLE_GENDER_RATING_SQL = """
+SELECT m.title, u.gender, avg(r.rating) AS mean_rating
+FROM ratings r JOIN raters u ON r.user_id = u.user_id JOIN movies m ON r.movie_id = m.movie_id
+WHERE u.age >= 20 AND u.age < 40 GROUP BY m.title, u.gender ORDER BY m.title
+"""

@@ -81,3 +81,49 @@ def visit_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     visits = load(spark, root, "site_visits")
     names = load(spark, root, "site_names")
     return R.lookup_join(visits, names, "url").select("url", "name", "n")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+COUNT_LINES_WITH_WORD_SQL = """
+SELECT count(*) AS n_lines, count(*) FILTER (WHERE contains(value, 'the')) AS n_with
+FROM text_lines WHERE starts_with(path, 'books/')
+"""
+
+FIRST_LINES_SQL = "SELECT path, arg_min(value, line_no) AS value FROM text_lines GROUP BY path"
+
+LINES_CONTAINING_SQL = "SELECT path, line_no, value FROM text_lines WHERE contains(value, 'ERROR')"
+
+ERROR_MESSAGES_SQL = """
+SELECT path, line_no, string_split(value, chr(9))[2] AS message
+FROM text_lines WHERE starts_with(path, 'logs/') AND starts_with(value, 'ERROR')
+"""
+
+ERROR_KEYWORD_COUNTS_SQL = """
+WITH m AS (SELECT string_split(value, chr(9))[2] AS message FROM text_lines
+           WHERE starts_with(path, 'logs/') AND starts_with(value, 'ERROR'))
+SELECT k.keyword, (SELECT count(*) FROM m WHERE m.message IS NOT NULL AND contains(m.message, k.keyword)) AS n
+FROM (VALUES ('db'), ('cache'), ('timeout')) k(keyword)
+"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(string_split(value, ' ')) AS word FROM text_lines WHERE starts_with(path, 'books/')) w
+GROUP BY word
+"""
+
+WORD_COUNT_FOLDED_SQL = """
+SELECT lower(word) AS word, count(*) AS n FROM (
+  SELECT unnest(regexp_extract_all(value, '[^ \\t\\r\\n\\f]+')) AS word FROM text_lines
+  WHERE starts_with(path, 'books/')) w
+GROUP BY lower(word)
+"""
+
+STREAM_WORD_COUNT_SQL = WORD_COUNT_FOLDED_SQL
+
+DROP_COMMENT_LINES_SQL = """
+SELECT path, line_no, value FROM text_lines WHERE starts_with(path, 'src/') AND NOT contains(value, '//')
+"""
+
+VISIT_PAGE_LOOKUP_SQL = "SELECT v.url, s.name, v.n FROM site_visits v JOIN site_names s ON v.url = s.url"
