@@ -19,11 +19,12 @@ def live_cells(table: str) -> str:
     return LIVE_CELLS.format(table=table)
 
 
-# Distinct cells of counter mutations without violations (deletes exempt; a value
-# violates when it is not a plain 64-bit integer or is 100 or more).
+# Cells of counter mutations without violations (deletes exempt; a value violates when
+# it is not a plain 64-bit integer or is 100 or more). Exact repeated rows count once;
+# equal cells written by two different mutations both stay.
 ACCEPTED_COUNTERS = """
-SELECT DISTINCT c.row_id, c.family, c.qualifier, c.version, c.value, c.is_delete
-FROM counter_cells c
+SELECT c.row_id, c.family, c.qualifier, c.version, c.value, c.is_delete
+FROM (SELECT DISTINCT * FROM counter_cells) c
 WHERE c.mutation_id NOT IN (
   SELECT mutation_id FROM counter_cells
   WHERE NOT is_delete AND (NOT regexp_full_match(value, '[+-]?[0-9]+')

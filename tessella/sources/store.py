@@ -115,8 +115,15 @@ def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Read every batch of a batch table (without the ``batch`` column)."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read every batch of a batch table (without the ``batch`` column).
+
+    With ``schema`` (a DDL string of the data columns) a table whose batches are all
+    empty reads as an empty DataFrame instead of failing schema inference.
+    """
     if not path_exists(spark, path):
         raise TableMissing(f"table {path} does not exist")
-    return spark.read.parquet(path).drop("batch")
+    reader = spark.read
+    if schema:
+        reader = reader.schema(f"{schema}, batch string")
+    return reader.parquet(path).drop("batch")
