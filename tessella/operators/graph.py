@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessella.session import cut_lineage
+from tessella.session import cut_lineage, new_lineage_folder
 
 log = logging.getLogger("tessella.graph")
 
@@ -244,33 +244,35 @@ def _undirected_simple(edges: DataFrame) -> DataFrame:
 
 
 def _min_label_spread(labels: DataFrame, edges: DataFrame, max_iter: int, name: str) -> DataFrame:
-    """Spread the smallest label along ``edges`` (src -> dst) until no label changes.
+    """Give every vertex the smallest label among the vertices that reach it along ``edges``.
 
-    ``labels(id, label)``; only vertices whose label dropped last round send messages.
+    ``labels(id, label)`` starts with each vertex's own id. Each round takes the smallest
+    label of the in-neighbours, then jumps once through the label (a vertex also takes
+    its label's label, which is sound because reaching is transitive), so a path of
+    length n is covered in O(log n) rounds. One state write per round.
     """
     labels = cut_lineage(labels)
-    active = labels
     rounds = 0
     while True:
         if rounds >= max_iter:
             raise NotConverged(f"{name} did not converge within {max_iter} rounds")
-        msgs = (
-            edges.join(active.withColumnRenamed("id", "src"), "src")
+        rounds += 1
+        incoming = (
+            edges.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("m"))
         )
-        improved = cut_lineage(
-            msgs.join(labels, "id").where(F.col("m") < F.col("label")).select("id", F.col("m").alias("label"))
+        hooked = labels.join(incoming, "id", "left").select(
+            "id", F.least("label", F.coalesce("m", "label")).alias("label"), F.col("label").alias("old")
         )
-        rounds += 1
-        if improved.isEmpty():
-            break
-        labels = cut_lineage(
-            labels.join(improved.withColumnRenamed("label", "new"), "id", "left").select(
-                "id", F.coalesce("new", "label").alias("label")
-            )
+        parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("pl"))
+        jumped = hooked.join(parents, "label", "left").select(
+            "id", F.least("label", F.coalesce("pl", "label")).alias("label"), "old"
         )
-        active = improved
+        state = cut_lineage(jumped)
+        labels = state.select("id", "label")
+        if state.where(F.col("label") < F.col("old")).isEmpty():
+            break
     log.info("%s converged after %d rounds", name, rounds)
     return labels
 
@@ -329,29 +331,33 @@ def strong_components(g: Graph, num_iter: int = 200) -> DataFrame:
 def hops_to(g: Graph, target: int, max_iter: int = 100) -> DataFrame:
     """``id, hops``: fewest directed edges from each vertex to ``target`` (absent if unreachable).
 
-    A breadth-first search backwards from the target; each round expands only the
-    vertices reached in the previous round.
+    A breadth-first search backwards from the target. Each round's new frontier is
+    written as one more ``round=k`` folder of a single table, so the set of reached
+    vertices is simply that table read whole; a round writes only its frontier.
     """
     edges = cut_lineage(g.edges.select("src", "dst").distinct())
-    known = g.vertices.where(F.col("id") == F.lit(target)).select("id", F.lit(0).alias("hops"))
-    known = cut_lineage(known)
-    frontier = known
+    spark = g.edges.sparkSession
+    folder = new_lineage_folder(spark)
+    start = g.vertices.where(F.col("id") == F.lit(target)).select("id", F.lit(0).alias("hops"))
+    start.write.parquet(f"{folder}/round=0")
+    frontier = spark.read.parquet(f"{folder}/round=0")
     rounds = 0
     while not frontier.isEmpty():
         if rounds >= max_iter:
             raise NotConverged(f"hops_to did not converge within {max_iter} rounds")
         rounds += 1
+        known = spark.read.parquet(folder).select("id")
         step = (
             edges.join(frontier.select(F.col("id").alias("dst")), "dst", "left_semi")
             .select(F.col("src").alias("id"))
             .distinct()
-            .join(known.select("id"), "id", "left_anti")
+            .join(known, "id", "left_anti")
             .select("id", F.lit(rounds).alias("hops"))
         )
-        frontier = cut_lineage(step)
-        known = cut_lineage(known.union(frontier))
+        step.write.parquet(f"{folder}/round={rounds}")
+        frontier = spark.read.parquet(f"{folder}/round={rounds}")
     log.info("hops_to converged after %d rounds", rounds)
-    return known
+    return spark.read.parquet(folder).select("id", F.col("hops").cast("int"))
 
 
 def triangle_count(g: Graph) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +61,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+_RUN = uuid.uuid4().hex[:12]
+_COUNTER = itertools.count()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as Parquet into the shared checkpoint folder and return a DataFrame reading it.
 
-    Loops call this every round so plans stay short and a lost executor only
-    recomputes from the last saved round.
+    Loops call this every round, so each round starts from a plain file scan: plans and
+    statistics stay small however many rounds run, and a lost executor recomputes at
+    most one round. (A checkpointed relation keeps its origin plan for statistics,
+    which grows without bound in loops whose rounds refer to each other.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_lineage_folder(df.sparkSession)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def new_lineage_folder(spark: SparkSession) -> str:
+    """A fresh, unused folder inside the shared checkpoint folder."""
+    folder = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{folder}/tessella-{_RUN}/{next(_COUNTER):06d}"
