@@ -86,10 +86,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, max_lookup_row
         raise ValueError(f"lookup keys are not unique: {stats['n']} rows, {stats['keys']} keys")
     side = F.broadcast(lookup) if stats["n"] <= max_lookup_rows else lookup
     joined = facts.join(side.withColumn("_matched", F.lit(True)), key, "left")
-    return joined.withColumn(
-        "_matched",
-        F.when(F.col("_matched").isNull(), F.raise_error(F.concat(F.lit("no lookup entry for "), F.col(key).cast("string")))).otherwise(F.col("_matched")),
-    ).drop("_matched")
+    # A filter, unlike an unused column, is never pruned, so every miss is checked.
+    missing = F.raise_error(F.concat(F.lit("no lookup entry for "), F.col(key).cast("string")))
+    return joined.where(F.when(F.col("_matched").isNull(), missing).otherwise(F.lit(True))).drop("_matched")
 
 
 def format_report(df: DataFrame, template: str, *cols: Column | str) -> DataFrame:

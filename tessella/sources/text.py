@@ -21,18 +21,24 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
     null. A field that does not cast to its type fails the job.
     """
     parts = F.split(F.col("value"), re.escape(sep), -1)
-    cols = []
+    cols, checks = [], []
     for i, field in enumerate(schema.fields):
         raw = F.get(parts, i)
         if isinstance(field.dataType, T.StringType):
             cols.append(raw.alias(field.name))
             continue
         typed = raw.try_cast(field.dataType)
-        checked = F.when(raw.isNotNull() & typed.isNull(), F.raise_error(
-            F.concat(F.lit(f"bad {field.dataType.simpleString()} in field {field.name}: "), raw)
-        )).otherwise(typed)
-        cols.append(checked.cast(field.dataType).alias(field.name))
-    return read_lines(spark, path).select(*cols)
+        checks.append(
+            F.when(raw.isNotNull() & typed.isNull(), F.raise_error(
+                F.concat(F.lit(f"bad {field.dataType.simpleString()} in field {field.name}: "), raw)
+            )).otherwise(F.lit(True))
+        )
+        cols.append(typed.alias(field.name))
+    lines = read_lines(spark, path)
+    for check in checks:
+        # Filters are never pruned, so a bad number fails the job even in an unused field.
+        lines = lines.where(check)
+    return lines.select(*cols)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str) -> None:
