@@ -29,15 +29,22 @@ def _delete_flag(cells: DataFrame) -> Column:
     return F.lit(False)
 
 
-def live_cells(cells: DataFrame) -> DataFrame:
+def live_cells(cells: DataFrame, *, by_row: bool = False) -> DataFrame:
     """Current state of a cell table: the newest version of each key, deleted keys removed.
 
     At equal versions a delete marker wins, then the greatest value in binary order.
     Exact repeated cells collapse. Output: ``row_id, family, qualifier, version, value``.
+
+    With ``by_row`` the cells are hash-partitioned by row id first, so a following
+    per-row step (pivoting a row into a record, first cell per row) reuses the same
+    partitioning instead of shuffling again. Use it only when no single row is hot;
+    otherwise the default keeps Spark's map-side partial aggregation per key.
     """
     winner = F.max(
         F.struct(F.col("version"), _delete_flag(cells).alias("is_delete"), F.col("value"))
     ).alias("w")
+    if by_row:
+        cells = cells.repartition("row_id")
     return (
         cells.groupBy(*KEY)
         .agg(winner)
