@@ -37,6 +37,11 @@ def check_counter_mutations(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
+def counter_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected counter cell with its mutation, key, code and description."""
+    return K.mutation_violations(_mutations(spark, root))
+
+
 def counter_value_between(
     spark: SparkSession, root: str, min_value: int = LONG_MIN, max_value: int = LONG_MAX, negate: bool = False
 ) -> DataFrame:
@@ -84,6 +89,16 @@ SELECT mutation_id, CAST(count(*) FILTER (WHERE NOT is_delete AND (
 FROM (SELECT DISTINCT * FROM counter_cells) c GROUP BY mutation_id
 """
 
+COUNTER_VIOLATIONS_SQL = """
+SELECT mutation_id, row_id, family, qualifier, version, value,
+       CAST(CASE WHEN NOT regexp_full_match(value, '[+-]?[0-9]+') OR TRY_CAST(value AS BIGINT) IS NULL THEN 1 ELSE 0 END AS SMALLINT) AS code,
+       CASE WHEN NOT regexp_full_match(value, '[+-]?[0-9]+') OR TRY_CAST(value AS BIGINT) IS NULL
+            THEN 'Value is not a plain integer' ELSE 'Maximum value exceeded' END AS description
+FROM (SELECT DISTINCT * FROM counter_cells) c
+WHERE NOT is_delete AND (NOT regexp_full_match(value, '[+-]?[0-9]+') OR TRY_CAST(value AS BIGINT) IS NULL
+                         OR TRY_CAST(value AS BIGINT) >= 100)
+"""
+
 _STORED_LIVE = _q.LIVE_CELLS.format(table="(" + _q.ACCEPTED_COUNTERS + ")")
 
 COUNTER_VALUE_BETWEEN_SQL = (

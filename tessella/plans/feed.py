@@ -72,6 +72,22 @@ def ingest_posts_direct(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("row_id", "family", "qualifier", "value")
 
 
+def bulk_load_ranges(spark: SparkSession, root: str, rate: float = 0.01, n: int = 10, seed: int = 42) -> DataFrame:
+    """Per key-range file group of the bulk-loaded posts table: lowest and highest row id and cells.
+
+    Runs the bulk load, then reads back the stored table with the file each cell lives in,
+    so disjoint, ordered ranges and their balance can be checked.
+    """
+    ingest_posts_bulk(spark, root, rate, n, seed)
+    stored = read_published(spark, out_path(spark, root, "posts_bulk"))
+    group = F.col("range") if "range" in stored.columns else F.input_file_name()
+    return (
+        stored.groupBy(group.cast("string").alias("part"))
+        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"), F.count("*").alias("n_cells"))
+        .orderBy("first_row")
+    )
+
+
 def ingest_posts_bulk(
     spark: SparkSession, root: str, rate: float = 0.01, n: int = 10, seed: int = 42
 ) -> DataFrame:
@@ -93,8 +109,16 @@ def ingest_posts_bulk(
     if splits:
         # Range number = how many splits sort strictly below the key; a key equal to a split goes low.
         range_no = sum((F.col("row_id") > F.lit(s)).cast("int") for s in splits)
-        laid_out = cells.withColumn("range", range_no).repartition(len(splits) + 1, "range")
-        path = publish(laid_out, target, partition_by=["range"], sort_within=["range", "row_id", "family", "qualifier"])
+        # Spark's range partitioner spreads the write over all tasks; each task's sorted
+        # output lands in the key-range folders it overlaps, so folders stay disjoint.
+        laid_out = cells.withColumn("range", range_no)
+        path = publish(
+            laid_out,
+            target,
+            range_partition=(file_count(spark), ["row_id", "family", "qualifier"]),
+            partition_by=["range"],
+            sort_within=["row_id", "family", "qualifier"],
+        )
     else:
         path = publish(cells, target, range_partition=(n, ["row_id"]), sort_within=["row_id", "family", "qualifier"])
     stored = spark.read.parquet(path)

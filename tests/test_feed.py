@@ -74,3 +74,21 @@ def test_failed_publish_keeps_previous_version(spark, scratch_dir, feed):
         publish(fd.posts_to_cells(fd.read_posts(feed, strict=True)), path)
     assert sorted(tuple(r) for r in read_published(spark, path).collect()) == before
     assert len(before) == 7
+
+
+def test_bulk_load_writes_disjoint_sorted_ranges(spark, sf001):
+    from tessella.plans import feed as feed_jobs
+
+    ranges = feed_jobs.bulk_load_ranges(spark, sf001).collect()
+    assert len(ranges) >= 2
+    for low, high in zip(ranges, ranges[1:]):
+        assert low.last_row < high.first_row
+    cells = feed_jobs.ingest_posts_bulk(spark, sf001)
+    assert sum(r.n_cells for r in ranges) == cells.count()
+
+
+def test_split_points_follow_the_sample(spark, sf001):
+    from tessella.plans import feed as feed_jobs
+
+    splits = [r.split for r in feed_jobs.post_split_points(spark, sf001).orderBy("ordinal").collect()]
+    assert splits == sorted(set(splits)) and 1 <= len(splits) <= 9
