@@ -70,10 +70,13 @@ def word_count_folded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_comment_lines(spark: SparkSession, root: str, marker: str = "//") -> DataFrame:
-    """Source lines without ``marker``; the dropped count is observed in the same pass."""
+    """Source lines without ``marker``, stored as a table; the pass that writes them also
+    counts the dropped lines, which are reported."""
     kept, observation = R.drop_and_count(text_lines(spark, root, "src/"), marker)
-    drop_comment_lines.last_observation = observation
-    return kept.select("path", "line_no", "value")
+    path = publish(kept.select("path", "line_no", "value"), out_path(spark, root, "code_without_comments"))
+    figures = observation.get
+    report("drop_comment_lines", kept_table=path, dropped=figures["dropped"], total=figures["total"])
+    return spark.read.parquet(path)
 
 
 def visit_page_lookup(spark: SparkSession, root: str) -> DataFrame:
