@@ -52,7 +52,8 @@ def rating_regression_tree(spark: SparkSession, root: str, seed: int = 42) -> Da
     """Train a depth-5 regression tree on the training split; score the held-out rows."""
     model, test = _tree_and_test(spark, root, seed)
     scored = ml.tree_predict(model, test)
-    report("rating_regression_tree", tree=model.toDebugString)
+    error = ml.mean_absolute_error(scored).first()
+    report("rating_regression_tree", tree=model.toDebugString, mae=error.mae, n_test=error.n_test)
     return scored
 
 
