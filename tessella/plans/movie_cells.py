@@ -66,3 +66,17 @@ def invert_movie_titles(spark: SparkSession, root: str) -> DataFrame:
     snapshot = K.live_cells(K.as_of(table, as_of))
     path = publish(K.invert_cells(snapshot), out_path(spark, root, "movie_titles_inverted"))
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# ---------------------------------------------------------------------------
+WRITE_MOVIE_CELLS_SQL = (
+    "SELECT CAST(movie_id AS VARCHAR) AS row_id, genres AS family, '' AS qualifier, title AS value FROM movies"
+)
+
+COMEDY_TITLES_SQL = "SELECT CAST(movie_id AS VARCHAR) AS row_id, title FROM movies WHERE contains(genres, 'Comedy')"
+
+INVERT_MOVIE_TITLES_SQL = (
+    "SELECT DISTINCT title AS row_id, CAST(movie_id AS VARCHAR) AS family, '' AS qualifier, '' AS value FROM movies"
+)

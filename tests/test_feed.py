@@ -92,3 +92,29 @@ def test_split_points_follow_the_sample(spark, sf001):
 
     splits = [r.split for r in feed_jobs.post_split_points(spark, sf001).orderBy("ordinal").collect()]
     assert splits == sorted(set(splits)) and 1 <= len(splits) <= 9
+
+
+def test_stream_and_bulk_ingest_equal_their_batch_definitions(spark, sf001):
+    from tessella.operators.cells import KEY
+    from tessella.plans import feed as feed_jobs
+    from tessella.plans import streams
+
+    raw = spark.read.parquet(f"{sf001}/post_json.parquet")
+
+    def batch(suffix):
+        posts = fd.posts_in_language(fd.read_posts(raw, suffix=suffix))
+        return sorted(tuple(r) for r in fd.posts_to_cells(posts).select(*KEY, "value").collect())
+
+    assert sorted(tuple(r) for r in streams.ingest_posts_stream(spark, sf001).collect()) == batch(".json")
+    assert sorted(tuple(r) for r in feed_jobs.ingest_posts_bulk(spark, sf001).collect()) == batch(None)
+
+
+def test_sharded_index_matches_term_index(spark, sf001):
+    from pyspark.sql import functions as F
+    from tessella.plans import post_cells
+
+    sharded = post_cells.build_sharded_index(spark, sf001)
+    plain = post_cells.build_term_index(spark, sf001)
+    assert sorted(tuple(r) for r in sharded.select("term", "id").collect()) == sorted(tuple(r) for r in plain.collect())
+    per_id = sharded.groupBy("id").agg(F.count_distinct("shard").alias("n"), F.min("shard").alias("lo"), F.max("shard").alias("hi"))
+    assert per_id.where("n > 1 OR lo < 0 OR hi > 9").count() == 0
