@@ -17,6 +17,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,6 +183,18 @@ def oldest_follower(g: Graph, age_col: str = "age", name_col: str = "screen_name
     )
 
 
+def _partitioned_by_src(edges: DataFrame) -> DataFrame:
+    """Edges hash-partitioned by ``src`` and kept for the whole loop.
+
+    A loop joins the edges with the vertex state on ``src`` every round; with the edges
+    already partitioned (and cached, so the partitioning is known to the planner) only
+    the vertex-sized state is shuffled each round, never the edge table. Lost cache
+    blocks are recomputed from the short lineage.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _ensure_converged(name: str, rounds: int, cap: int, done: bool) -> None:
     if not done:
         raise NotConverged(f"{name} did not converge within {cap} rounds")
@@ -208,7 +221,7 @@ def page_rank(
     edges = g.edges.select("src", "dst")
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_deg"))
     # Each edge carries 1/out_deg(src), so a round is one join and one sum.
-    weighted = cut_lineage(
+    weighted = _partitioned_by_src(
         edges.join(out_deg.withColumnRenamed("id", "src"), "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")
         )
@@ -233,6 +246,7 @@ def page_rank(
                 if delta is None or delta < tol:
                     done = True
                     break
+    weighted.unpersist()
     _ensure_converged("page_rank", rounds, cap, done)
     return state.select("id", "rank"), rounds
 
@@ -252,9 +266,11 @@ def _min_label_spread(labels: DataFrame, edges: DataFrame, max_iter: int, name:
     length n is covered in O(log n) rounds. One state write per round.
     """
     labels = cut_lineage(labels)
+    edges = _partitioned_by_src(edges)
     rounds = 0
     while True:
         if rounds >= max_iter:
+            edges.unpersist()
             raise NotConverged(f"{name} did not converge within {max_iter} rounds")
         rounds += 1
         incoming = (
@@ -273,6 +289,7 @@ def _min_label_spread(labels: DataFrame, edges: DataFrame, max_iter: int, name:
         labels = state.select("id", "label")
         if state.where(F.col("label") < F.col("old")).isEmpty():
             break
+    edges.unpersist()
     log.info("%s converged after %d rounds", name, rounds)
     return labels
 
