@@ -183,16 +183,16 @@ def oldest_follower(g: Graph, age_col: str = "age", name_col: str = "screen_name
     )
 
 
-def _partitioned_by_src(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned by ``src`` and kept for the whole loop.
+def _partitioned_by_src(edges: DataFrame, column: str = "src") -> DataFrame:
+    """Edges hash-partitioned by ``column`` (``src`` by default) and kept for the whole loop.
 
-    A loop joins the edges with the vertex state on ``src`` every round; with the edges
+    A loop joins the edges with the vertex state on that column every round; with the edges
     already partitioned (and cached, so the partitioning is known to the planner) only
     the vertex-sized state is shuffled each round, never the edge table. Lost cache
     blocks are recomputed from the short lineage.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    return edges.repartition(parts, column).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _ensure_converged(name: str, rounds: int, cap: int, done: bool) -> None:
@@ -352,7 +352,7 @@ def hops_to(g: Graph, target: int, max_iter: int = 100) -> DataFrame:
     written as one more ``round=k`` folder of a single table, so the set of reached
     vertices is simply that table read whole; a round writes only its frontier.
     """
-    edges = cut_lineage(g.edges.select("src", "dst").distinct())
+    edges = _partitioned_by_src(g.edges.select("src", "dst").distinct(), "dst")
     spark = g.edges.sparkSession
     folder = new_lineage_folder(spark)
     start = g.vertices.where(F.col("id") == F.lit(target)).select("id", F.lit(0).alias("hops"))
@@ -361,6 +361,7 @@ def hops_to(g: Graph, target: int, max_iter: int = 100) -> DataFrame:
     rounds = 0
     while not frontier.isEmpty():
         if rounds >= max_iter:
+            edges.unpersist()
             raise NotConverged(f"hops_to did not converge within {max_iter} rounds")
         rounds += 1
         known = spark.read.parquet(folder).select("id")
@@ -373,6 +374,7 @@ def hops_to(g: Graph, target: int, max_iter: int = 100) -> DataFrame:
         )
         step.write.parquet(f"{folder}/round={rounds}")
         frontier = spark.read.parquet(f"{folder}/round={rounds}")
+    edges.unpersist()
     log.info("hops_to converged after %d rounds", rounds)
     return spark.read.parquet(folder).select("id", F.col("hops").cast("int"))
 

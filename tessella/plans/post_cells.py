@@ -141,9 +141,12 @@ def search_any_terms(spark: SparkSession, root: str, terms: Sequence[str] = DEFA
 
 def write_sharded_index(spark: SparkSession, root: str, shards: int = 10) -> str:
     postings = search.sharded_postings(live_texts(spark, root), shards)
+    # Range-partitioned by (shard, term, id) over all tasks: each shard folder receives
+    # files holding disjoint, sorted term ranges, however large a shard is.
     return publish(
-        postings.repartition(shards, "shard"),
+        postings,
         out_path(spark, root, "sharded_index"),
+        range_partition=(file_count(spark), ["shard", "term", "id"]),
         partition_by=["shard"],
         sort_within=["shard", "term", "id"],
     )
