@@ -230,13 +230,11 @@ def check_mutations(mutations: DataFrame, limit: int = VIOLATION_LIMIT) -> tuple
     cells of accepted mutations, ready to store.
     """
     flag = _delete_flag(mutations)
-    # One shuffle by mutation id serves the de-duplication, the per-mutation verdict and
-    # the anti join that drops rejected mutations (a mutation holds only a few cells).
-    distinct = (
-        mutations.select("mutation_id", *KEY, "version", "value", flag.alias("is_delete"))
-        .repartition("mutation_id")
-        .dropDuplicates()
-    )
+    # De-duplicate first: its map-side partial aggregation collapses any pile of exact
+    # copies before the shuffle, which a repartition by mutation id would not.
+    distinct = mutations.select(
+        "mutation_id", *KEY, "version", "value", flag.alias("is_delete")
+    ).dropDuplicates()
     value = F.col("value")
     violates = ~F.col("is_delete") & (
         ~value.rlike(PLAIN_INTEGER_PATTERN)

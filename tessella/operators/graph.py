@@ -183,16 +183,16 @@ def oldest_follower(g: Graph, age_col: str = "age", name_col: str = "screen_name
     )
 
 
-def _partitioned_by_src(edges: DataFrame, column: str = "src") -> DataFrame:
-    """Edges hash-partitioned by ``column`` (``src`` by default) and kept for the whole loop.
+def _loop_edges(edges: DataFrame) -> DataFrame:
+    """Edges spread evenly over the partitions and cached for the whole loop.
 
-    A loop joins the edges with the vertex state on that column every round; with the edges
-    already partitioned (and cached, so the partitioning is known to the planner) only
-    the vertex-sized state is shuffled each round, never the edge table. Lost cache
-    blocks are recomputed from the short lineage.
+    Loops read the edges every round. Spreading them round-robin (never by a vertex id)
+    keeps a hot source or destination from loading one task; each round Spark then
+    broadcasts the vertex state when it is small, or shuffles with skew splitting when
+    it is not. Lost cache blocks are recomputed from the short lineage.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(parts, column).persist(StorageLevel.MEMORY_AND_DISK)
+    return edges.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _ensure_converged(name: str, rounds: int, cap: int, done: bool) -> None:
@@ -221,7 +221,7 @@ def page_rank(
     edges = g.edges.select("src", "dst")
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_deg"))
     # Each edge carries 1/out_deg(src), so a round is one join and one sum.
-    weighted = _partitioned_by_src(
+    weighted = _loop_edges(
         edges.join(out_deg.withColumnRenamed("id", "src"), "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")
         )
@@ -266,7 +266,7 @@ def _min_label_spread(labels: DataFrame, edges: DataFrame, max_iter: int, name:
     length n is covered in O(log n) rounds. One state write per round.
     """
     labels = cut_lineage(labels)
-    edges = _partitioned_by_src(edges)
+    edges = _loop_edges(edges)
     rounds = 0
     while True:
         if rounds >= max_iter:
@@ -352,7 +352,7 @@ def hops_to(g: Graph, target: int, max_iter: int = 100) -> DataFrame:
     written as one more ``round=k`` folder of a single table, so the set of reached
     vertices is simply that table read whole; a round writes only its frontier.
     """
-    edges = _partitioned_by_src(g.edges.select("src", "dst").distinct(), "dst")
+    edges = _loop_edges(g.edges.select("src", "dst").distinct())
     spark = g.edges.sparkSession
     folder = new_lineage_folder(spark)
     start = g.vertices.where(F.col("id") == F.lit(target)).select("id", F.lit(0).alias("hops"))

@@ -26,30 +26,29 @@ def hash_sample(df: DataFrame, rate: float, seed: int, columns: Sequence[str] |
 
 
 def rows_at_positions(keys: DataFrame, key: str, positions: Sequence[int], parts: int) -> DataFrame:
-    """Values of ``key`` at the given zero-based positions of its ascending order."""
-    ordered = (
-        keys.select(F.col(key).alias("k"))
-        .repartitionByRange(parts, "k")
-        .sortWithinPartitions("k")
-        .withColumn("pid", F.spark_partition_id())
-    )
-    counts = sorted((r.pid, r.n) for r in ordered.groupBy("pid").agg(F.count("*").alias("n")).collect())
-    offsets, running = {}, 0
-    for pid, n in counts:
-        offsets[pid] = running
-        running += n
-    wanted = []
-    for pos in positions:
-        for pid, n in counts:
-            if offsets[pid] <= pos < offsets[pid] + n:
-                wanted.append((pid, pos - offsets[pid] + 1))
-                break
-    if not wanted:
+    """Values of ``key`` at the given zero-based positions of its ascending order (with repeats).
+
+    Keys are first counted (map-side partial aggregation collapses repeats, so a key
+    that makes up a third of the rows is one row with its count), then the distinct keys
+    are range-partitioned and sorted. Per-partition totals (one number per partition)
+    give each partition's offset; a running sum inside each partition gives every key's
+    span ``[start, end)`` of positions, and the keys whose span holds a wanted position
+    are returned.
+    """
+    counted = keys.groupBy(F.col(key).alias("k")).agg(F.count("*").alias("n"))
+    ordered = counted.repartitionByRange(parts, "k").sortWithinPartitions("k").withColumn("pid", F.spark_partition_id())
+    totals = sorted((r.pid, r.total) for r in ordered.groupBy("pid").agg(F.sum("n").alias("total")).collect())
+    offsets, running = [], 0
+    for pid, total in totals:
+        offsets += [F.lit(pid), F.lit(running)]
+        running += total
+    if not offsets or not positions:
         return keys.sparkSession.createDataFrame([], "k string")
-    local = F.row_number().over(Window.partitionBy("pid").orderBy("k"))
-    picks = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(i).alias("i")) for p, i in wanted])
-    ranked = ordered.where(F.col("pid").isin(sorted({p for p, _ in wanted}))).withColumn("local", local)
-    return ranked.where(F.array_contains(picks, F.struct(F.col("pid").alias("p"), F.col("local").alias("i")))).select("k")
+    offset = F.element_at(F.create_map(*offsets), F.col("pid"))
+    within = F.sum("n").over(Window.partitionBy("pid").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = ordered.withColumn("end", within + offset).withColumn("start", F.col("end") - F.col("n"))
+    wanted = F.array(*[F.lit(int(p)) for p in positions])
+    return spans.where(F.exists(wanted, lambda p: (F.col("start") <= p) & (p < F.col("end")))).select("k")
 
 
 def split_points(

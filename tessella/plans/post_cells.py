@@ -45,7 +45,7 @@ def latest_post_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_from_cells(spark: SparkSession, root: str) -> DataFrame:
     """One wide record per post with a column per stored field (null where absent)."""
-    return K.cells_to_records(live_post_cells(spark, root, by_row=True), POST_FIELDS)
+    return K.cells_to_records(live_post_cells(spark, root), POST_FIELDS)
 
 
 def lookup_post_rows(spark: SparkSession, root: str, keys: Sequence[str] | DataFrame | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def post_texts_page(spark: SparkSession, root: str, offset: int = 0, n: int = 10
 
 def enumerate_post_rows(spark: SparkSession, root: str) -> DataFrame:
     """Exactly one live cell per row: its first in (family, qualifier) order."""
-    return K.first_cell_per_row(live_post_cells(spark, root, by_row=True))
+    return K.first_cell_per_row(live_post_cells(spark, root))
 
 
 def live_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +128,7 @@ def search_records(spark: SparkSession, root: str, hits: DataFrame) -> DataFrame
     wanted = K.fetch_columns_cells(post_cells(spark, root), [("tweet", "text"), ("user", "screenname")])
     hit_cells = wanted.join(hits.select(F.col("id").alias("row_id")).distinct(), "row_id", "left_semi")
     records = K.cells_to_records(
-        K.live_cells(hit_cells, by_row=True), {"screenname": ("user", "screenname"), "text": ("tweet", "text")}
+        K.live_cells(hit_cells), {"screenname": ("user", "screenname"), "text": ("tweet", "text")}
     )
     return records.where(F.col("text").isNotNull()).select("id", "screenname", "text")
 
@@ -168,7 +168,7 @@ def search_all_terms(spark: SparkSession, root: str, terms: Sequence[str] = DEFA
 def located_posts(spark: SparkSession, root: str) -> DataFrame:
     """``(id, lat, lon)`` of posts with both coordinates live and in range."""
     coords = K.fetch_columns_cells(post_cells(spark, root), [("tweet", "lat"), ("tweet", "lon")])
-    return geo.located_records(K.live_cells(coords, by_row=True))
+    return geo.located_records(K.live_cells(coords))
 
 
 def write_geo_index(spark: SparkSession, root: str) -> str:
@@ -202,7 +202,7 @@ def _located_records(spark: SparkSession, root: str, hits: DataFrame) -> DataFra
     )
     hit_cells = wanted.join(hits.select(F.col("id").alias("row_id")).distinct(), "row_id", "left_semi")
     fields = {k: POST_FIELDS[k] for k in ("screenname", "lat", "lon", "text")}
-    records = K.cells_to_records(K.live_cells(hit_cells, by_row=True), fields)
+    records = K.cells_to_records(K.live_cells(hit_cells), fields)
     return records.select(
         "id", "screenname", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"), "text"
     )

@@ -38,9 +38,9 @@ def test_lookup_join_broadcasts_checked_table(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_post_records_shuffle_once(spark, sf001):
-    plan = plan_text(post_cells.posts_from_cells(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_version_resolution_aggregates_before_the_shuffle(spark, sf001):
+    plan = plan_text(post_cells.latest_post_cells(spark, sf001))
+    assert "partial_max(struct(version" in plan
 
 
 @pytest.mark.parametrize(
