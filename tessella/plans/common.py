@@ -21,11 +21,6 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table(spark, root, name)
 
 
-def file_count(spark: SparkSession) -> int:
-    """Number of files for range-partitioned writes: one per shuffle partition."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def report(job: str, **figures) -> None:
     """Log figures a job reports besides its result rows."""
     log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in figures.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessella.operators import search
 from tessella.operators.cells import live_cells
 from tessella.operators.sampling import split_points
-from tessella.plans.common import file_count, load, out_path, report
+from tessella.plans.common import load, out_path, report
 from tessella.plans import sql_fragments as _q
 from tessella.sources import feed as fd
 from tessella.sources.store import publish, read_published
@@ -45,7 +45,7 @@ def english_post_search(spark: SparkSession, root: str, terms: Sequence[str] = D
     publish(
         search.term_postings(posts),
         index_path,
-        range_partition=(file_count(spark), ["term", "id"]),
+        range_partition=(None, ["term", "id"]),
         sort_within=["term", "id"],
     )
     index = read_published(spark, index_path)
@@ -115,7 +115,7 @@ def ingest_posts_bulk(
         path = publish(
             laid_out,
             target,
-            range_partition=(file_count(spark), ["row_id", "family", "qualifier"]),
+            range_partition=(None, ["row_id", "family", "qualifier"]),
             partition_by=["range"],
             sort_within=["row_id", "family", "qualifier"],
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessella.operators import cells as K
 from tessella.operators import geo, search
-from tessella.plans.common import file_count, load, out_path
+from tessella.plans.common import load, out_path
 from tessella.plans import sql_fragments as _q
 from tessella.sources.feed import parse_statuses
 from tessella.sources.store import publish
@@ -103,7 +103,7 @@ def write_term_index(spark: SparkSession, root: str) -> str:
     return publish(
         postings,
         out_path(spark, root, "term_index"),
-        range_partition=(file_count(spark), ["term", "id"]),
+        range_partition=(None, ["term", "id"]),
         sort_within=["term", "id"],
     )
 
@@ -146,7 +146,7 @@ def write_sharded_index(spark: SparkSession, root: str, shards: int = 10) -> str
     return publish(
         postings,
         out_path(spark, root, "sharded_index"),
-        range_partition=(file_count(spark), ["shard", "term", "id"]),
+        range_partition=(None, ["shard", "term", "id"]),
         partition_by=["shard"],
         sort_within=["shard", "term", "id"],
     )
@@ -175,7 +175,7 @@ def write_geo_index(spark: SparkSession, root: str) -> str:
     return publish(
         geo.geo_keys(located_posts(spark, root)),
         out_path(spark, root, "geo_index"),
-        range_partition=(file_count(spark), ["z"]),
+        range_partition=(None, ["z"]),
         sort_within=["z", "id"],
     )
 

@@ -63,14 +63,15 @@ def publish(
     *,
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
-    range_partition: tuple[int, Sequence[str]] | None = None,
+    range_partition: tuple[int | None, Sequence[str]] | None = None,
     fmt: str = "parquet",
 ) -> str:
     """Write ``df`` as the new current version of the table at ``path``; return its folder.
 
     ``range_partition=(n, keys)`` range-partitions by ``keys`` into ``n`` files first,
     which with ``sort_within`` gives files that hold disjoint, internally sorted key
-    ranges, so min/max statistics let later range filters skip whole files.
+    ranges, so min/max statistics let later range filters skip whole files. With
+    ``n=None`` adaptive execution sizes the partitions from the data volume.
     """
     spark = df.sparkSession
     previous = _committed_versions(spark, path)
@@ -81,7 +82,7 @@ def publish(
     out = df
     if range_partition is not None:
         n, keys = range_partition
-        out = out.repartitionByRange(n, *keys)
+        out = out.repartitionByRange(n, *keys) if n else out.repartitionByRange(*keys)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists").format(fmt)
