@@ -22,9 +22,15 @@ def movie_table_path(spark: SparkSession, root: str) -> str:
 
 
 def store_movie_cells(spark: SparkSession, root: str, version: int | None = None) -> str:
-    """Write the catalogue into the movie cell table (created if absent) at a newer version."""
+    """Write the catalogue into the movie cell table (created if absent) at a version newer
+    than any already stored, so the new cells supersede older ones with the same key."""
     path = movie_table_path(spark, root)
-    version = int(time.time() * 1000) if version is None else version
+    if version is None:
+        version = int(time.time() * 1000)
+        if path_exists(spark, path):
+            newest = read_batches(spark, path).agg(F.max("version")).first()[0]
+            if newest is not None and newest >= version:
+                version = newest + 1
     cells = movie_cells_of(load(spark, root, "movies")).withColumn("version", F.lit(version)).withColumn(
         "is_delete", F.lit(False)
     )
