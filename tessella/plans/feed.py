@@ -40,7 +40,9 @@ def english_post_search(spark: SparkSession, root: str, terms: Sequence[str] = D
     answers from the index: ``(id, screenname, text)``.
     """
     search.query_terms(terms)
-    posts = english_posts(spark, root).select(F.col("id").cast("string").alias("id"), "screenname", "text")
+    # The feed is parsed once: the English posts are stored, then indexed and searched.
+    kept = english_posts(spark, root).select(F.col("id").cast("string").alias("id"), "screenname", "text")
+    posts = spark.read.parquet(publish(kept, out_path(spark, root, "english_posts")))
     index_path = out_path(spark, root, "english_term_index")
     publish(
         search.term_postings(posts),
