@@ -14,7 +14,7 @@ aggregations with map-side partial aggregation, never by collecting a neighbourh
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -101,6 +101,90 @@ def triplets(g: Graph, src_cols: Mapping[str, str], dst_cols: Mapping[str, str])
     return g.edges.join(s, "src", "left").join(d, "dst", "left")
 
 
+def map_triplets(g: Graph, src_cols: Mapping[str, str], dst_cols: Mapping[str, str], **cols: Column) -> Graph:
+    """Recompute edge attributes from the edge and its endpoints' attributes.
+
+    ``src_cols``/``dst_cols`` name the endpoint attributes the expressions in ``cols`` use.
+    """
+    t = triplets(g, src_cols, dst_cols).withColumns(cols)
+    keep = list(dict.fromkeys([*g.edges.columns, *cols]))
+    return Graph(g.vertices, t.select(*keep))
+
+
+def join_vertices(g: Graph, table: DataFrame, **cols: Column) -> Graph:
+    """Update attributes of the vertices found in ``table`` (keyed by ``id``); others stay unchanged.
+
+    ``cols`` are expressions over the vertex attributes and the table's columns.
+    """
+    joined = g.vertices.join(table.withColumn("_matched", F.lit(True)), "id", "left")
+    updates = {name: F.when(F.col("_matched"), expr).otherwise(F.col(name)) for name, expr in cols.items()}
+    return Graph(joined.withColumns(updates).select(*g.vertices.columns), g.edges)
+
+
+def outer_join_vertices(g: Graph, table: DataFrame, **cols: Column) -> Graph:
+    """Recompute vertex attributes from an optional match in ``table``; types may change.
+
+    Unmatched vertices see nulls for the table's columns (use ``coalesce`` for defaults).
+    """
+    joined = g.vertices.join(table, "id", "left")
+    keep = list(dict.fromkeys([*g.vertices.columns, *cols]))
+    return Graph(joined.withColumns(cols).select(*keep), g.edges)
+
+
+def propagate(
+    g: Graph,
+    initial: Column,
+    send: Callable[[Column, Column], Column],
+    merge: Callable[[Column], Column],
+    update: Callable[[Column, Column], Column],
+    max_iter: int = 100,
+    direction: str = "out",
+) -> DataFrame:
+    """Pregel-style message passing; returns ``id, value``.
+
+    ``initial`` gives each vertex its start value. Each round, every edge whose sending
+    end changed in the previous round (all vertices in the first round) sends
+    ``send(sender_value, receiver_value)`` to the other end (a null sends nothing);
+    ``merge`` reduces a vertex's messages and ``update(old, merged)`` gives its new value.
+    It stops when no vertex changes and raises ``NotConverged`` after ``max_iter`` rounds.
+    """
+    if direction not in ("out", "in"):
+        raise ValueError("direction must be 'out' or 'in'")
+    sender, receiver = ("src", "dst") if direction == "out" else ("dst", "src")
+    edges = _loop_edges(g.edges.select("src", "dst"))
+    values = cut_lineage(g.vertices.select("id", initial.alias("value")))
+    active = values.select("id")
+    rounds = 0
+    try:
+        while True:
+            if rounds >= max_iter:
+                raise NotConverged(f"propagate did not converge within {max_iter} rounds")
+            rounds += 1
+            msgs = (
+                edges.join(active.withColumnRenamed("id", sender), sender, "left_semi")
+                .join(values.select(F.col("id").alias(sender), F.col("value").alias("sv")), sender)
+                .join(values.select(F.col("id").alias(receiver), F.col("value").alias("rv")), receiver)
+                .select(F.col(receiver).alias("id"), send(F.col("sv"), F.col("rv")).alias("msg"))
+                .where(F.col("msg").isNotNull())
+                .groupBy("id")
+                .agg(merge(F.col("msg")).alias("m"))
+            )
+            stepped = values.join(msgs, "id", "left").select(
+                "id",
+                F.when(F.col("m").isNull(), F.col("value")).otherwise(update(F.col("value"), F.col("m"))).alias("value"),
+                F.col("value").alias("old"),
+            )
+            state = cut_lineage(stepped)
+            values = state.select("id", "value")
+            active = state.where(~F.col("value").eqNullSafe(F.col("old"))).select("id")
+            if active.isEmpty():
+                break
+    finally:
+        edges.unpersist()
+    log.info("propagate converged after %d rounds", rounds)
+    return values
+
+
 def subgraph(g: Graph, vertex_pred: Column, edge_pred: Column | None = None) -> Graph:
     """Vertices passing ``vertex_pred`` and the (passing) edges whose two endpoints survive."""
     kept = g.vertices.where(vertex_pred)

@@ -13,7 +13,7 @@ from tessella.operators.sampling import split_points
 from tessella.plans.common import load, out_path, report
 from tessella.plans import sql_fragments as _q
 from tessella.sources import feed as fd
-from tessella.sources.store import publish, read_published
+from tessella.sources.store import bulk_load, publish, read_published
 
 DEFAULT_TERMS = ("with", "from")
 
@@ -107,22 +107,7 @@ def ingest_posts_bulk(
         splits = [r.split for r in _status_splits(statuses, rate, n, seed).collect()]
     except ValueError:
         splits = None
-    target = out_path(spark, root, "posts_bulk")
-    if splits:
-        # Range number = how many splits sort strictly below the key; a key equal to a split goes low.
-        range_no = sum((F.col("row_id") > F.lit(s)).cast("int") for s in splits)
-        # Spark's range partitioner spreads the write over all tasks; each task's sorted
-        # output lands in the key-range folders it overlaps, so folders stay disjoint.
-        laid_out = cells.withColumn("range", range_no)
-        path = publish(
-            laid_out,
-            target,
-            range_partition=(None, ["row_id", "family", "qualifier"]),
-            partition_by=["range"],
-            sort_within=["row_id", "family", "qualifier"],
-        )
-    else:
-        path = publish(cells, target, range_partition=(n, ["row_id"]), sort_within=["row_id", "family", "qualifier"])
+    path = bulk_load(cells, out_path(spark, root, "posts_bulk"), splits, n)
     stored = spark.read.parquet(path)
     report(
         "ingest_posts_bulk",

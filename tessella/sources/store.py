@@ -128,3 +128,24 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     if schema:
         reader = reader.schema(f"{schema}, batch string")
     return reader.parquet(path).drop("batch")
+
+
+def bulk_load(cells: DataFrame, path: str, splits: Sequence[str] | None = None, n: int = 10) -> str:
+    """Replace the cell table at ``path`` with files that hold disjoint, sorted row-id ranges.
+
+    With ``splits`` (ascending row ids) the table gets one ``range=k`` folder per key
+    range, a row id equal to a split going to the lower range; the write itself is
+    range-partitioned over all tasks, so each task's sorted output lands in the folders
+    it overlaps. Without splits, Spark's sampled range partitioner makes ``n`` ranges.
+    """
+    order = ["row_id", "family", "qualifier"]
+    if splits:
+        range_no = sum((F.col("row_id") > F.lit(s)).cast("int") for s in splits)
+        return publish(
+            cells.withColumn("range", range_no),
+            path,
+            range_partition=(None, order),
+            partition_by=["range"],
+            sort_within=order,
+        )
+    return publish(cells, path, range_partition=(n, ["row_id"]), sort_within=order)

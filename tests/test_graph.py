@@ -114,3 +114,28 @@ def test_build_graph_defaults_unknown_endpoints(spark):
 def test_reverse_twice_is_identity(social):
     twice = social.reverse().reverse().edges
     assert sorted(tuple(r) for r in twice.collect()) == sorted(SOCIAL_E)
+
+
+def test_propagate_shortest_hops_matches_bfs(social, spark):
+    reversed_graph = social.reverse()
+    start = F.when(F.col("id") == 1, F.lit(0)).otherwise(F.lit(None).cast("int"))
+    values = G.propagate(
+        reversed_graph,
+        start,
+        send=lambda sv, rv: F.when(sv.isNotNull() & (rv.isNull() | (sv + 1 < rv)), sv + 1),
+        merge=F.min,
+        update=lambda old, m: F.when(old.isNull(), m).otherwise(F.least(old, m)),
+    )
+    got = {r.id: r.value for r in values.collect() if r.value is not None}
+    assert got == as_dict(G.hops_to(social, 1), "id", "hops")
+
+
+def test_vertex_joins_and_triplet_mapping(social, spark):
+    table = spark.createDataFrame([(1, 5), (3, 7)], "id long, bonus int")
+    joined = G.join_vertices(social, table, age=F.col("age") + F.col("bonus"))
+    assert as_dict(joined.vertices, "id", "age") == {1: 33, 2: 27, 3: 72, 4: 42, 5: 55, 6: 50}
+    outer = G.outer_join_vertices(social, table, bonus=F.coalesce("bonus", F.lit(0)))
+    assert as_dict(outer.vertices, "id", "bonus") == {1: 5, 2: 0, 3: 7, 4: 0, 5: 0, 6: 0}
+    mapped = G.map_triplets(social, {"age": "sa"}, {"age": "da"}, gap=F.col("da") - F.col("sa"))
+    gaps = sorted((r.src, r.dst, r.gap) for r in mapped.edges.collect())
+    assert gaps[0] == (2, 1, 1) and set(mapped.edges.columns) == {"src", "dst", "weight", "gap"}

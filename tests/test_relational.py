@@ -80,3 +80,17 @@ def test_delimited_ignores_extra_fields_and_fails_on_bad_numbers(spark, scratch_
     spark.createDataFrame([("x1::a::b",)], "value string").coalesce(1).write.text(bad)
     with pytest.raises(Exception):
         read_delimited(spark, bad, "::", schema).collect()
+
+
+def test_edge_list_reader_and_line_writer(spark, scratch_dir):
+    from tessella.sources.text import read_edge_list, sql_over_views, write_lines
+
+    path = f"{scratch_dir}/edges.txt"
+    spark.createDataFrame([("# comment",), ("2 1",), ("4\t1 extra",), ("",), ("1   2",)], "value string").coalesce(1).write.text(path)
+    edges = read_edge_list(spark, path)
+    assert sorted(tuple(r) for r in edges.collect()) == [(1, 2), (2, 1), (4, 1)]
+    out = f"{scratch_dir}/pairs"
+    write_lines(spark.createDataFrame([("a", 1)], "k string, v long"), out, style="tuple")
+    assert [r.value for r in spark.read.text(out).collect()] == ["(a,1)"]
+    got = sql_over_views(spark, "SELECT count(*) AS n FROM e WHERE dst = 1", e=edges).first().n
+    assert got == 2
