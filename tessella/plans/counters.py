@@ -77,7 +77,8 @@ def upsert_counter_cells(spark: SparkSession, root: str, t: int = DEFAULT_VERSIO
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 CHECK_COUNTER_MUTATIONS_SQL = """
 SELECT mutation_id, CAST(count(*) FILTER (WHERE NOT is_delete AND (

@@ -131,7 +131,8 @@ def _status_splits(statuses: DataFrame, rate: float, n: int, seed: int) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 
 READ_POSTS_SQL = _q.posts(json_files_only=True)

@@ -163,17 +163,18 @@ def follower_graph_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # SQL run over the ``accounts`` view: screen names of accounts with lo < age < hi.
-YOUNG_ACCOUNT_NAMES_SQL = "SELECT screen_name FROM accounts WHERE age > {lo} AND age < {hi}"
+YOUNG_ACCOUNT_NAMES_TEMPLATE = "SELECT screen_name FROM accounts WHERE age > {lo} AND age < {hi}"
 
 
 def young_account_names(spark: SparkSession, root: str, lo: int = 19, hi: int = 30) -> DataFrame:
     """Screen names of accounts aged strictly between ``lo`` and ``hi``, in SQL over a named view."""
     load(spark, root, "accounts").createOrReplaceTempView("accounts")
-    return spark.sql(YOUNG_ACCOUNT_NAMES_SQL.format(lo=int(lo), hi=int(hi)))
+    return spark.sql(YOUNG_ACCOUNT_NAMES_TEMPLATE.format(lo=int(lo), hi=int(hi)))
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 _VERTICES = """
 SELECT account_id AS id, screen_name, age, true AS known FROM accounts
@@ -280,7 +281,7 @@ HOPS_TO_ACCOUNT_SQL = (
     " SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM h GROUP BY id"
 )
 
-YOUNG_ACCOUNT_NAMES_REFERENCE_SQL = "SELECT screen_name FROM accounts WHERE age > 19 AND age < 30"
+YOUNG_ACCOUNT_NAMES_SQL = "SELECT screen_name FROM accounts WHERE age > 19 AND age < 30"
 
 SOCIAL_GRAPH_REPORT_SQL = (
     "SELECT v.id, v.screen_name, v.age, d.in_deg, d.out_deg, o.follower_id AS oldest_follower_id,"

@@ -91,7 +91,8 @@ def kmeans_cost(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 LABELLED_RATINGS_SQL = """
 SELECT CAST(r.rating AS DOUBLE) AS label,

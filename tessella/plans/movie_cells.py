@@ -75,7 +75,8 @@ def invert_movie_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 WRITE_MOVIE_CELLS_SQL = (
     "SELECT CAST(movie_id AS VARCHAR) AS row_id, genres AS family, '' AS qualifier, title AS value FROM movies"

@@ -159,7 +159,8 @@ def title_gender_rating(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 RATING_FACTS_SQL = """
 SELECT CAST(r.user_id AS BIGINT) AS user_id, CAST(r.movie_id AS BIGINT) AS movie_id, r.rating, r.epoch_seconds,

@@ -1,4 +1,4 @@
-"""Reusable SQL text for the reference queries that state job results in plain SQL.
+"""Reusable SQL text for the statements that state job results in plain SQL.
 
 The fragments are written for any engine with window functions and regular-expression
 functions; the full statements live beside each job and combine these pieces.

@@ -87,7 +87,8 @@ def visit_page_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating the results above.
+# SQL stating the results of the jobs above (DuckDB dialect, over views named after the
+# tables); the tests compare each job with it.
 # ---------------------------------------------------------------------------
 COUNT_LINES_WITH_WORD_SQL = """
 SELECT count(*) AS n_lines, count(*) FILTER (WHERE contains(value, 'the')) AS n_with
