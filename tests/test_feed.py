@@ -15,6 +15,7 @@ def status(i, text="hello world", lang="en", geo=None, user=True, created="Wed M
     return json.dumps(obj)
 
 
+# Made-up feed lines for the tests, including deliberately broken ones.
 FEED = [
     ("feed/a.json", 1, status(1, "first version")),
     ("feed/b.json", 1, status(1, "second version")),
