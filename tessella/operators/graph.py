@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessella.session import cut_lineage, new_lineage_folder
+from tessella.session import cut_lineage, cut_lineage_observed, new_lineage_folder
 
 log = logging.getLogger("tessella.graph")
 
@@ -324,9 +324,9 @@ def page_rank(
         )
         rounds += 1
         if rounds % check_every == 0 or rounds == cap:
-            state = cut_lineage(state)
+            state, figures = cut_lineage_observed(state, delta=F.max(F.abs(F.col("rank") - F.col("prev"))))
             if fixed_iter is None:
-                delta = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+                delta = figures["delta"]
                 if delta is None or delta < tol:
                     done = True
                     break
@@ -369,9 +369,9 @@ def _min_label_spread(labels: DataFrame, edges: DataFrame, max_iter: int, name:
         jumped = hooked.join(parents, "label", "left").select(
             "id", F.least("label", F.coalesce("pl", "label")).alias("label"), "old"
         )
-        state = cut_lineage(jumped)
+        state, figures = cut_lineage_observed(jumped, changed=F.count_if(F.col("label") < F.col("old")))
         labels = state.select("id", "label")
-        if state.where(F.col("label") < F.col("old")).isEmpty():
+        if figures["changed"] == 0:
             break
     edges.unpersist()
     log.info("%s converged after %d rounds", name, rounds)

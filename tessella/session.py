@@ -6,7 +6,7 @@ import hashlib
 import itertools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 WORKSPACE_CONF = "tessella.workspace"
 
@@ -82,3 +82,14 @@ def new_lineage_folder(spark: SparkSession) -> str:
     """A fresh, unused folder inside the shared checkpoint folder."""
     folder = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{folder}/tessella-{_RUN}/{next(_COUNTER):06d}"
+
+
+def cut_lineage_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``cut_lineage`` that also computes aggregate ``metrics`` in the same pass as the write.
+
+    Loops use it to get their convergence figure without a second job over the round.
+    """
+    observation = Observation(f"round-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    out = cut_lineage(observed)
+    return out, observation.get
