@@ -97,10 +97,12 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(latest_version_path(spark, path))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id`` of a batch table, creating the table if absent.
 
     Re-writing the same batch replaces it, which makes retries and re-runs idempotent.
+    ``partition_by`` adds folder levels below the batch (for example a key bucket) so
+    readers can prune by them.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -109,7 +111,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
         (
             df.withColumn("batch", F.lit(str(batch_id)))
             .write.mode("overwrite")
-            .partitionBy("batch")
+            .partitionBy("batch", *partition_by)
             .parquet(path)
         )
     finally:
