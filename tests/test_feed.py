@@ -119,3 +119,24 @@ def test_sharded_index_matches_term_index(spark, sf001):
     assert sorted(tuple(r) for r in sharded.select("term", "id").collect()) == sorted(tuple(r) for r in plain.collect())
     per_id = sharded.groupBy("id").agg(F.count_distinct("shard").alias("n"), F.min("shard").alias("lo"), F.max("shard").alias("hi"))
     assert per_id.where("n > 1 OR lo < 0 OR hi > 9").count() == 0
+
+
+def test_bulk_load_with_explicit_splits(spark, scratch_dir):
+    from tessella.sources.store import bulk_load
+
+    cells = spark.createDataFrame(
+        [(k, "tweet", "text", "v") for k in ["1", "10", "2", "20", "3", "9"]],
+        "row_id string, family string, qualifier string, value string",
+    )
+    path = bulk_load(cells, f"{scratch_dir}/bulk-explicit", splits=["10", "3"])
+    stored = spark.read.parquet(path)
+    by_range = {}
+    for r in stored.collect():
+        by_range.setdefault(r.range, []).append(r.row_id)
+    assert {k: sorted(v) for k, v in by_range.items()} == {0: ["1", "10"], 1: ["2", "20", "3"], 2: ["9"]}
+
+
+def test_tolerant_reader_returns_posts_and_rejects(feed):
+    posts, rejects = fd.read_posts_tolerant(feed)
+    assert sorted(r.id for r in posts.collect()) == [1, 2, 3, 7, 8]
+    assert rejects.count() == 4
