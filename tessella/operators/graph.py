@@ -378,11 +378,58 @@ def _min_label_spread(labels: DataFrame, edges: DataFrame, max_iter: int, name:
     return labels
 
 
-def connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
+def component_labels(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+    """``id, component`` for every vertex that an edge of ``edges(src, dst)`` touches.
+
+    Large-star and small-star steps by turns: the first hangs every larger neighbour of a
+    vertex on the smallest vertex it knows, the second does so for the smaller ones. Both
+    keep components as they are and flatten them into stars around their smallest vertex,
+    so a path of n vertices needs a number of rounds that grows with log n. The edge count
+    never grows, and hot centres meet partial minima and joins that Spark can split.
+    """
+    state, print_before = cut_lineage_observed(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct(),
+        **_edge_print(),
+    )
+    for rounds in range(1, max_iter + 1):
+        both = state.union(state.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        centre = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+        large = (
+            both.where(F.col("dst") > F.col("src"))
+            .join(centre, "src")
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+            .distinct()
+        )
+        # Every edge now points from the larger to the smaller vertex.
+        low = large.groupBy("src").agg(F.min("dst").alias("m"))
+        small = (
+            large.join(low, "src")
+            .select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst"))
+            .where(F.col("src") != F.col("dst"))
+            .distinct()
+        )
+        state, print_after = cut_lineage_observed(small, **_edge_print())
+        if print_after == print_before:
+            log.info("component_labels converged after %d rounds", rounds)
+            roots = state.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+            return state.select(F.col("src").alias("id"), F.col("dst").alias("component")).union(roots)
+        print_before = print_after
+    raise NotConverged(f"component_labels did not converge within {max_iter} rounds")
+
+
+def _edge_print() -> dict[str, Column]:
+    """Aggregates that tell whether a round changed the edge set."""
+    return {"edges": F.count("*"), "mark": F.bit_xor(F.xxhash64("src", "dst"))}
+
+
+def connected_components(g: Graph, max_iter: int = 100) -> DataFrame:
     """``id, component``: undirected components labelled by their smallest vertex id."""
-    edges = cut_lineage(_undirected_simple(g.edges))
-    labels = g.vertices.select("id", F.col("id").alias("label"))
-    return _min_label_spread(labels, edges, max_iter, "connected_components").withColumnRenamed("label", "component")
+    labels = component_labels(g.edges, max_iter)
+    return g.vertices.select("id").join(labels, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
 
 
 def strong_components(g: Graph, num_iter: int = 200) -> DataFrame:
