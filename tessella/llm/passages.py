@@ -77,12 +77,12 @@ def _all_runs(docs: DataFrame, run_words: int) -> DataFrame:
                 row, run, begin, end = zip(*out)
                 row = pa.array(np.repeat(row, [len(r) for r in run]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(run).view(np.int64)), batch.column("doc_id").take(row), batch.column("text_key").take(row),
+                    [pa.array(np.concatenate(run).view(np.int64)), batch.column("doc_id").take(row), batch.column("_text_key").take(row),
                      pa.array(np.concatenate(begin).astype(np.int32)), pa.array(np.concatenate(end).astype(np.int32))],
-                    ["run", "doc_id", "text_key", "begin", "end"],
+                    ["run", "doc_id", "_text_key", "begin", "end"],
                 )
 
-    return docs.select("doc_id", "text_key", "text").mapInArrow(cut, "run long, doc_id long, text_key long, begin int, end int")
+    return docs.select("doc_id", "_text_key", "text").mapInArrow(cut, "run long, doc_id long, _text_key long, begin int, end int")
 
 
 def without_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -95,17 +95,17 @@ def without_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """
     docs = docs.drop("removed_sentences", "removed_chars")
     names = docs.columns
-    docs = docs.withColumns({"text_key": F.xxhash64("text"), "doc_id": F.col("doc_id").cast("long")})
+    docs = docs.withColumns({"_text_key": F.xxhash64("text"), "doc_id": F.col("doc_id").cast("long")})
     found = _all_runs(docs, run_words)
-    place = F.struct("doc_id", "text_key", "begin")
+    place = F.struct("doc_id", "_text_key", "begin")
     first = found.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    later = found.join(first, "run").where(place != F.col("first")).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    later = found.join(first, "run").where(place != F.col("first")).groupBy("doc_id", "_text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
     later = cut_lineage(later)
 
     def remove(batches):
         for batch in batches:
             texts, counts, chars = [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 count = cut = 0
                 if spans:
                     data = text.encode()
@@ -120,12 +120,12 @@ def without_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
                     new = b"".join(data[a:b] for a, b, gone in pieces if not gone).decode()
                     count, cut, text = int(covered.sum()), len(text) - len(new), new
                 texts.append(text), counts.append(count), chars.append(cut)
-            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns(["spans"])
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
             yield batch.append_column("removed_sentences", pa.array(counts, pa.int64())).append_column("removed_chars", pa.array(chars, pa.int64()))
 
-    keyed = later.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    joined = docs.join(keyed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(*names, "spans")
-    return joined.mapInArrow(remove, T.with_fields(joined.drop("spans"), "removed_sentences long, removed_chars long"))
+    keyed = later.withColumnsRenamed({"doc_id": "_id", "_text_key": "_key"})
+    joined = docs.join(keyed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left").select(*names, "_spans")
+    return joined.mapInArrow(remove, T.with_fields(joined.drop("_spans"), "removed_sentences long, removed_chars long"))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tessella.sources.tables import table
 
 BITS = 16
 SHARPNESS = 50.0
+MIXED = 0.1
 
 
 def _buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -50,14 +51,15 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
 def importance(docs: DataFrame, target: np.ndarray, raw: np.ndarray) -> DataFrame:
     """``docs`` with ``importance``: the mean log ratio of target to raw model over a text's n-grams.
 
-    The ratio of a bucket that is rare in both is drawn to 1. Null, empty and blank texts have
+    The target model has a share of the raw one mixed in, which bounds what an n-gram unknown
+    to it can cost. Null, empty and blank texts have
     no n-grams and get null.
     """
     docs = docs.drop("importance")
     share = raw / max(raw.sum(), 1)
-    smooth = 20.0
+    model = (1 - MIXED) * target / target.sum() + MIXED * share if target.sum() else share
     with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.log((target + smooth * share * len(share)) / (target.sum() + smooth * len(share)) / share)
+        ratio = np.log(model / share)
     ratio = np.where(raw > 0, ratio, 0.0).astype(np.float32)
 
     def weigh(batches):
