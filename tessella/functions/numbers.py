@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional sign and ASCII digits only (no blanks, decimals or hex).
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 LONG_MIN = -9223372036854775808
 LONG_MAX = 9223372036854775807

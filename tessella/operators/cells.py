@@ -172,6 +172,9 @@ def first_cell_per_row(cells: DataFrame) -> DataFrame:
     )
 
 
+KEY_PARTS = 16
+
+
 def sum_cells(cells: DataFrame) -> DataFrame:
     """Total of each key's values, hiding versions at or before the key's latest delete.
 
@@ -181,12 +184,18 @@ def sum_cells(cells: DataFrame) -> DataFrame:
     """
     flag = _delete_flag(cells)
     cells = cells.select(*KEY, "version", "value", flag.alias("is_delete"))
+    # Each key is dealt over several join keys, so that a hot key's cells are joined and
+    # partly summed in many tasks; the few latest deletes are copied to all of them.
     last_delete = (
-        cells.where("is_delete").groupBy(*KEY).agg(F.max("version").alias("deleted_at"))
+        cells.where("is_delete")
+        .groupBy(*KEY)
+        .agg(F.max("version").alias("deleted_at"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
     )
     visible = (
         cells.where(~F.col("is_delete"))
-        .join(last_delete, KEY, "left")
+        .withColumn("part", F.pmod(F.xxhash64("version", "value"), F.lit(KEY_PARTS)).cast("int"))
+        .join(last_delete, [*KEY, "part"], "left")
         .where(F.col("deleted_at").isNull() | (F.col("version") > F.col("deleted_at")))
     )
     exact = F.sum(F.col("value").cast("decimal(20,0)").cast("decimal(38,0)"))

@@ -96,9 +96,11 @@ def degrees(g: Graph) -> DataFrame:
 
 def triplets(g: Graph, src_cols: Mapping[str, str], dst_cols: Mapping[str, str]) -> DataFrame:
     """Each edge with chosen attributes of both endpoints (``{attribute: output name}``)."""
-    s = g.vertices.select(F.col("id").alias("src"), *[F.col(a).alias(n) for a, n in src_cols.items()])
-    d = g.vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(n) for a, n in dst_cols.items()])
-    return g.edges.join(s, "src", "left").join(d, "dst", "left")
+    out = g.edges
+    for end, cols in (("src", src_cols), ("dst", dst_cols)):
+        if cols:  # an end without wanted attributes needs no join
+            out = out.join(g.vertices.select(F.col("id").alias(end), *[F.col(a).alias(n) for a, n in cols.items()]), end, "left")
+    return out
 
 
 def map_triplets(g: Graph, src_cols: Mapping[str, str], dst_cols: Mapping[str, str], **cols: Column) -> Graph:
@@ -435,6 +437,24 @@ def connected_components(g: Graph, max_iter: int = 100) -> DataFrame:
 def strong_components(g: Graph, num_iter: int = 200) -> DataFrame:
     """``id, component``: strongly connected components labelled by their smallest id.
 
+    Vertices joined by edges both ways are strongly connected, so they are merged first, in
+    the few rounds that undirected components take; the rest works on the merged graph.
+    """
+    edges = cut_lineage(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    merged = cut_lineage(component_labels(edges.join(back, ["src", "dst"], "left_semi")))
+    ids = g.vertices.select("id").distinct().join(merged, "id", "left").select("id", F.coalesce("component", "id").alias("root"))
+    ids = cut_lineage(ids)
+    for end in ("src", "dst"):
+        renamed = merged.withColumnsRenamed({"id": end, "component": "_root"})
+        edges = edges.join(renamed, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    strong = _coloured_components(Graph(ids.select(F.col("root").alias("id")).distinct(), edges), num_iter)
+    return ids.join(strong.withColumnRenamed("id", "root"), "root").select("id", "component")
+
+
+def _coloured_components(g: Graph, num_iter: int) -> DataFrame:
+    """``strong_components`` of a graph without pairs of opposite edges.
+
     Forward-backward colouring. In each phase every vertex gets ``f`` = the smallest id
     that reaches it and ``b`` = the smallest id it reaches (both by minimum-label
     spreading). A vertex with ``f == b`` reaches and is reached by that id, so it is

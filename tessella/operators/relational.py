@@ -75,17 +75,15 @@ def word_count_folded(lines: DataFrame, column: str = "value") -> DataFrame:
     return folded_words(lines, column).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, max_lookup_rows: int = 1_000_000) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Attach lookup columns by ``key``; fail when the lookup key repeats or a fact key has no match.
 
-    The lookup side is broadcast only after its row count is checked against
-    ``max_lookup_rows``; a larger table is joined with a shuffle instead.
+    Spark broadcasts the lookup side if its measured size allows it and shuffles otherwise.
     """
     stats = lookup.agg(F.count("*").alias("n"), F.count_distinct(key).alias("keys")).first()
     if stats["n"] != stats["keys"]:
         raise ValueError(f"lookup keys are not unique: {stats['n']} rows, {stats['keys']} keys")
-    side = F.broadcast(lookup) if stats["n"] <= max_lookup_rows else lookup
-    joined = facts.join(side.withColumn("_matched", F.lit(True)), key, "left")
+    joined = facts.join(lookup.withColumn("_matched", F.lit(True)), key, "left")
     # A filter, unlike an unused column, is never pruned, so every miss is checked.
     missing = F.raise_error(F.concat(F.lit("no lookup entry for "), F.col(key).cast("string")))
     return joined.where(F.when(F.col("_matched").isNull(), missing).otherwise(F.lit(True))).drop("_matched")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessella.session import cut_lineage
+
 _HASH_SPACE = 1 << 30
 
 
@@ -36,7 +38,8 @@ def rows_at_positions(keys: DataFrame, key: str, positions: Sequence[int], parts
     are returned.
     """
     counted = keys.groupBy(F.col(key).alias("k")).agg(F.count("*").alias("n"))
-    ordered = counted.repartitionByRange(parts, "k").sortWithinPartitions("k").withColumn("pid", F.spark_partition_id())
+    # Written once: range boundaries are sampled, so a second computation could place keys otherwise.
+    ordered = cut_lineage(counted.repartitionByRange(parts, "k").withColumn("pid", F.spark_partition_id()))
     totals = sorted((r.pid, r.total) for r in ordered.groupBy("pid").agg(F.sum("n").alias("total")).collect())
     offsets, running = [], 0
     for pid, total in totals:
@@ -52,21 +55,29 @@ def rows_at_positions(keys: DataFrame, key: str, positions: Sequence[int], parts
 
 
 def split_points(
-    df: DataFrame, key: str, rate: float = 0.01, n: int = 10, seed: int = 42, sample_columns: Sequence[str] | None = None
+    df: DataFrame,
+    key: str,
+    rate: float = 0.01,
+    n: int = 10,
+    seed: int = 42,
+    sample_columns: Sequence[str] | None = None,
+    least: int | None = None,
 ) -> DataFrame:
     """``(ordinal, split)``: up to ``n - 1`` distinct split keys in ascending string order.
 
-    Raises ``ValueError`` when fewer than ``n - 1`` keys are sampled.
+    Raises ``ValueError`` when fewer than ``least`` keys are sampled (``n - 1`` by default);
+    a smaller sample that is allowed gives the splits it has.
     """
     if n < 2:
         raise ValueError("n must be at least 2")
     sample = hash_sample(df, rate, seed, sample_columns).select(F.col(key).cast("string").alias(key)).cache()
     m = sample.count()
-    if m < n - 1:
+    least = n - 1 if least is None else least
+    if m < least:
         sample.unpersist()
-        raise ValueError(f"only {m} keys sampled; need at least {n - 1}")
+        raise ValueError(f"only {m} keys sampled; need at least {least}")
     step = m // n
-    positions = [i * step for i in range(1, n)]
+    positions = [i * step for i in range(1, n)] if m else []
     parts = max(1, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), m))
     picked = rows_at_positions(sample, key, positions, parts).distinct()
     return picked.select(

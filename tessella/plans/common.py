@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessella.session import dataset_workspace
 from tessella.sources.tables import table
 
-log = logging.getLogger("tessella")
-
 
 def out_path(spark: SparkSession, root: str, name: str) -> str:
     """Folder of a table that a job derives from the tables in ``root``."""
@@ -22,5 +20,5 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def report(job: str, **figures) -> None:
-    """Log figures a job reports besides its result rows."""
-    log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in figures.items()))
+    """Print figures that a job reports besides its result rows (to standard error)."""
+    print(f"{job}: " + ", ".join(f"{k}={v}" for k, v in figures.items()), file=sys.stderr)

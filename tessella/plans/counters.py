@@ -12,7 +12,7 @@ from tessella.functions.numbers import LONG_MAX, LONG_MIN
 from tessella.operators import cells as K
 from tessella.plans.common import load, out_path, report
 from tessella.plans import sql_fragments as _q
-from tessella.sources.store import path_exists, publish, read_batches, write_batch
+from tessella.sources.store import publish, read_batches, write_batch
 
 # Default point in time for snapshots and upsert batches: 2026-04-01T00:00:00Z in milliseconds.
 DEFAULT_VERSION = 1775001600000
@@ -64,14 +64,13 @@ def counter_snapshot(spark: SparkSession, root: str, version: int = DEFAULT_VERS
 def upsert_counter_cells(spark: SparkSession, root: str, t: int = DEFAULT_VERSION) -> DataFrame:
     """Merge the cells written at or after ``t`` into a table holding the older ones.
 
-    The table is a batch table: the older cells form batch ``base`` (written only when
-    the table is absent) and the newer ones batch ``from-<t>``, which a re-run replaces,
-    so repeating the merge changes nothing. The live state is resolved on read.
+    The table is a batch table: the older cells form batch ``base`` and the newer
+    ones batch ``from-<t>``. Every run writes both, so repeating the merge changes nothing
+    and a run that failed half-way is made good by the next. The live state is resolved on read.
     """
     cells = stored_counters(spark, root)
     path = out_path(spark, root, f"counters_upsert_{t}")
-    if not path_exists(spark, path):
-        write_batch(cells.where(F.col("version") < t), path, "base")
+    write_batch(cells.where(F.col("version") < t), path, "base")
     write_batch(cells.where(F.col("version") >= t), path, f"from-{t}")
     return K.live_cells(read_batches(spark, path))
 

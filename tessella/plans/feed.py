@@ -82,9 +82,8 @@ def bulk_load_ranges(spark: SparkSession, root: str, rate: float = 0.01, n: int
     """
     ingest_posts_bulk(spark, root, rate, n, seed)
     stored = read_published(spark, out_path(spark, root, "posts_bulk"))
-    group = F.col("range") if "range" in stored.columns else F.input_file_name()
     return (
-        stored.groupBy(group.cast("string").alias("part"))
+        stored.groupBy(F.col("range").cast("string").alias("part"))
         .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"), F.count("*").alias("n_cells"))
         .orderBy("first_row")
     )
@@ -96,18 +95,15 @@ def ingest_posts_bulk(
     """Tolerant bulk load: quarantine bad lines, then write sorted, disjoint row-id ranges.
 
     Split points come from a sample of status ids (``post_split_points``); each output
-    file holds one key range sorted by the full cell key. When the feed is too small to
-    sample ``n - 1`` splits at ``rate``, Spark's own sampled range partitioner is used.
+    file holds one key range sorted by the full cell key. A small feed gives a small sample
+    and so fewer ranges.
     """
     feed = load(spark, root, "post_json")
     rejects_path = publish(fd.rejected_lines(feed), out_path(spark, root, "posts_rejects"))
     cells = _english_cells(spark, root, strict=False, suffix=None)
     statuses = fd.parse_statuses(feed)
-    try:
-        splits = [r.split for r in _status_splits(statuses, rate, n, seed).collect()]
-    except ValueError:
-        splits = None
-    path = bulk_load(cells, out_path(spark, root, "posts_bulk"), splits, n)
+    splits = [r.split for r in _status_splits(statuses, rate, n, seed, least=0).orderBy("ordinal").collect()]
+    path = bulk_load(cells, out_path(spark, root, "posts_bulk"), splits)
     stored = spark.read.parquet(path)
     report(
         "ingest_posts_bulk",
@@ -124,10 +120,10 @@ def post_split_points(spark: SparkSession, root: str, rate: float = 0.01, n: int
     return _status_splits(statuses, rate, n, seed)
 
 
-def _status_splits(statuses: DataFrame, rate: float, n: int, seed: int) -> DataFrame:
+def _status_splits(statuses: DataFrame, rate: float, n: int, seed: int, least: int | None = None) -> DataFrame:
     # Every status line is one draw, so repeated ids are sampled independently.
     ids = statuses.select("file", "line_no", F.col("s.id").cast("string").alias("row_id"))
-    return split_points(ids, "row_id", rate, n, seed, sample_columns=["file", "line_no"])
+    return split_points(ids, "row_id", rate, n, seed, sample_columns=["file", "line_no"], least=least)
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from tessella.operators import geo, search
 from tessella.plans.common import load, out_path
 from tessella.plans import sql_fragments as _q
 from tessella.sources.feed import parse_statuses
-from tessella.sources.store import publish
+from tessella.sources.store import TableMissing, publish, read_published, source_print
 
 DEFAULT_TERMS = ("with", "from")
 DEFAULT_BOX = (38.0, -78.0, 40.0, -76.0)
@@ -97,12 +97,25 @@ def post_terms(spark: SparkSession, root: str) -> DataFrame:
     return search.term_postings(live_texts(spark, root)).select("id", "term")
 
 
+def _index_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where an index of the posts table as it is now is kept; a changed table has another place."""
+    return out_path(spark, root, f"{name}-{source_print(spark, f'{root}/tweet_cells.parquet')}")
+
+
+def current_index(spark: SparkSession, root: str, name: str, write) -> DataFrame:
+    """The stored index of the current posts table; built by ``write`` only if there is none."""
+    try:
+        return read_published(spark, _index_path(spark, root, name))
+    except TableMissing:
+        return spark.read.parquet(write(spark, root))
+
+
 def write_term_index(spark: SparkSession, root: str) -> str:
     """Build the inverted index of the posts table and publish it; return its folder."""
     postings = search.term_postings(live_texts(spark, root))
     return publish(
         postings,
-        out_path(spark, root, "term_index"),
+        _index_path(spark, root, "term_index"),
         range_partition=(None, ["term", "id"]),
         sort_within=["term", "id"],
     )
@@ -114,8 +127,8 @@ def build_term_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_index(spark: SparkSession, root: str) -> DataFrame:
-    """The term index of the current posts table, rebuilt so it never lags the cells."""
-    return spark.read.parquet(write_term_index(spark, root))
+    """The term index of the current posts table, built on first use."""
+    return current_index(spark, root, "term_index", write_term_index)
 
 
 def term_post_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +148,7 @@ def search_records(spark: SparkSession, root: str, hits: DataFrame) -> DataFrame
 
 def search_any_terms(spark: SparkSession, root: str, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Posts with at least one of the terms, found through the term index."""
-    hits = search.hits_any(build_term_index(spark, root), terms)
+    hits = search.hits_any(term_index(spark, root), terms)
     return search_records(spark, root, hits)
 
 
@@ -145,7 +158,7 @@ def write_sharded_index(spark: SparkSession, root: str, shards: int = 10) -> str
     # files holding disjoint, sorted term ranges, however large a shard is.
     return publish(
         postings,
-        out_path(spark, root, "sharded_index"),
+        _index_path(spark, root, "sharded_index"),
         range_partition=(None, ["shard", "term", "id"]),
         partition_by=["shard"],
         sort_within=["shard", "term", "id"],
@@ -161,7 +174,7 @@ def build_sharded_index(spark: SparkSession, root: str, shards: int = 10) -> Dat
 
 def search_all_terms(spark: SparkSession, root: str, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Posts containing every term, intersecting postings within shards."""
-    hits = search.hits_all(build_sharded_index(spark, root), terms)
+    hits = search.hits_all(current_index(spark, root, "sharded_index", write_sharded_index), terms)
     return search_records(spark, root, hits)
 
 
@@ -174,7 +187,7 @@ def located_posts(spark: SparkSession, root: str) -> DataFrame:
 def write_geo_index(spark: SparkSession, root: str) -> str:
     return publish(
         geo.geo_keys(located_posts(spark, root)),
-        out_path(spark, root, "geo_index"),
+        _index_path(spark, root, "geo_index"),
         range_partition=(None, ["z"]),
         sort_within=["z", "id"],
     )
@@ -185,6 +198,11 @@ def build_geo_index(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_geo_index(spark, root))
 
 
+def geo_index(spark: SparkSession, root: str) -> DataFrame:
+    """The Z-order index of the current posts table, built on first use."""
+    return current_index(spark, root, "geo_index", write_geo_index)
+
+
 def _box(box: Sequence[float]) -> geo.Box:
     return geo.Box(*box)
 
@@ -192,7 +210,7 @@ def _box(box: Sequence[float]) -> geo.Box:
 def search_geo_box(spark: SparkSession, root: str, box: Sequence[float] = DEFAULT_BOX) -> DataFrame:
     """Posts inside an inclusive box, found through the Z-order index, with stored coordinates."""
     b = _box(box)
-    hits = geo.box_hits(build_geo_index(spark, root), b)
+    hits = geo.box_hits(geo_index(spark, root), b)
     return _located_records(spark, root, hits)
 
 
@@ -210,7 +228,7 @@ def _located_records(spark: SparkSession, root: str, hits: DataFrame) -> DataFra
 
 def geo_box_scan_stats(spark: SparkSession, root: str, box: Sequence[float] = DEFAULT_BOX) -> DataFrame:
     """One row: Z-range candidates read, kept inside the box and discarded."""
-    return geo.box_scan_stats(build_geo_index(spark, root), _box(box))
+    return geo.box_scan_stats(geo_index(spark, root), _box(box))
 
 
 def search_terms_in_box(
@@ -218,7 +236,7 @@ def search_terms_in_box(
 ) -> DataFrame:
     """Posts that mention any of the terms and lie inside the box."""
     text_hits = search.hits_any(term_index(spark, root), terms)
-    box_ids = geo.box_hits(build_geo_index(spark, root), _box(box))
+    box_ids = geo.box_hits(geo_index(spark, root), _box(box))
     both = text_hits.join(box_ids, "id", "inner")
     return _located_records(spark, root, both)
 

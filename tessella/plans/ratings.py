@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from tessella.operators.relational import between_exclusive
 from tessella.plans.common import load
-from tessella.sources.text import read_delimited
+from tessella.session import new_lineage_folder
+from tessella.sources.text import read_delimited, write_delimited
 
 # Field layouts of the '::'-delimited catalogue and rating files.
 MOVIE_FILE_SCHEMA = T.StructType(
@@ -119,6 +120,14 @@ def five_star_report_from_files(spark: SparkSession, movies_path: str, ratings_p
     return five_star_report_of(spark, movies_df, ratings_df)
 
 
+def five_star_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue and the ratings as '::'-delimited files and report on those."""
+    folder = new_lineage_folder(spark)  # a new one each time, so earlier results stay readable
+    write_delimited(load(spark, root, "movies").select("movie_id", "title", "genres"), f"{folder}/movies", "::")
+    write_delimited(load(spark, root, "ratings").select("user_id", "movie_id", "rating", "epoch_seconds"), f"{folder}/ratings", "::")
+    return five_star_report_from_files(spark, f"{folder}/movies", f"{folder}/ratings")
+
+
 def user_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per rating user."""
     return ratings(spark, root).groupBy("user_id").agg(F.avg("rating").alias("mean_rating"))
@@ -144,8 +153,8 @@ def mean_age_by_gender(spark: SparkSession, root: str) -> DataFrame:
 def movie_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per catalogued movie id that has ratings."""
     ids = movies(spark, root).select(F.col("movie_id").cast("int").alias("movie_id"))
-    rated = ratings(spark, root).join(ids, "movie_id", "left_semi")
-    return rated.groupBy(F.col("movie_id").cast("long").alias("movie_id")).agg(F.avg("rating").alias("mean_rating"))
+    means = ratings(spark, root).groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"))
+    return means.join(ids, "movie_id", "left_semi").select(F.col("movie_id").cast("long").alias("movie_id"), "mean_rating")
 
 
 def title_gender_rating(spark: SparkSession, root: str) -> DataFrame:

@@ -64,18 +64,20 @@ def posts(json_files_only: bool = True) -> str:
     return POSTS.format(statuses=STATUSES.format(file_filter=file_filter))
 
 
-# Term extraction: tokens are runs of [A-Za-z0-9_@#':/.]; tokens need a word character;
-# URL tokens stay whole, a single signed word keeps its sign, otherwise word pieces
-# (at most one inner apostrophe each) are concatenated; finally lower-case.
+# Terms: URLs stay whole, a token of one word keeps a single sign right before it, and of
+# other tokens all punctuation goes but the first apostrophe right behind a word.
 TERMS = """
 SELECT DISTINCT id, lower(CASE
-    WHEN regexp_full_match(tok, '(https?|ftp|file)://[A-Za-z0-9_@#/:.]*[A-Za-z0-9_@#/]') THEN tok
-    WHEN regexp_full_match(tok, '[\\x27:/.]*([@#]?[A-Za-z0-9_]+)[@#\\x27:/.]*')
-      THEN regexp_extract(tok, '^[\\x27:/.]*([@#]?[A-Za-z0-9_]+)[@#\\x27:/.]*$', 1)
-    ELSE array_to_string(regexp_extract_all(tok, '[^A-Za-z0-9_]*([A-Za-z0-9_]+\\x27?[A-Za-z0-9_]*)[^A-Za-z0-9_]*', 1), '')
+    WHEN regexp_matches(tok, '^(http|https|ftp|file)://.') AND NOT contains(tok, '\x27') AND right(tok, 1) NOT IN ('.', ':') THEN tok
+    WHEN words = 1 AND signs = 0 THEN word
+    WHEN words = 1 AND signs = 1 AND right(before, 1) IN ('@', '#') THEN right(before, 1) || word
+    ELSE replace(regexp_replace(regexp_replace(tok, '(\\w+)\x27(\\w*)', '\\1\u2019\\2', 'g'), '[^\\w\u2019]', '', 'g'), '\u2019', '\x27')
   END) AS term
-FROM (SELECT id, unnest(regexp_extract_all(text, '[A-Za-z0-9_@#\\x27:/.]+')) AS tok FROM ({docs}) d) t
-WHERE regexp_matches(tok, '[A-Za-z0-9_]')
+FROM (SELECT *, length(before) - length(translate(before, '@#', '')) AS signs
+      FROM (SELECT id, tok, regexp_extract(tok, '\\w+') AS word, regexp_extract(tok, '^\\W*') AS before,
+                   len(regexp_extract_all(tok, '\\w+')) AS words
+            FROM (SELECT id, unnest(regexp_extract_all(text, '[\\w@#\x27:/.]+')) AS tok FROM ({docs}) d) t) w) s
+WHERE words > 0
 """
 
 

@@ -7,13 +7,14 @@ Two layouts are used, both plain Parquet folders on shared storage:
   job has committed, and readers take the newest committed version, so a reader
   never sees a half-written table and a failed job leaves the previous version in place.
 * **Batch tables** (``write_batch`` / ``read_batches``): a cell table made of named
-  batches under ``batch=<id>``. Writing a batch overwrites only that batch's folder
-  (dynamic partition overwrite), so re-running a batch changes nothing. Version
+  batches under ``batch=<id>``. Writing a batch overwrites that batch's folder alone, also with no
+  rows, so re-running a batch changes nothing. Version
   resolution happens on read (see ``operators.cells.live_cells``).
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Sequence
 
@@ -104,18 +105,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[
     ``partition_by`` adds folder levels below the batch (for example a key bucket) so
     readers can prune by them.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn("batch", F.lit(str(batch_id)))
-            .write.mode("overwrite")
-            .partitionBy("batch", *partition_by)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -132,22 +122,26 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).drop("batch")
 
 
-def bulk_load(cells: DataFrame, path: str, splits: Sequence[str] | None = None, n: int = 10) -> str:
+def bulk_load(cells: DataFrame, path: str, splits: Sequence[str]) -> str:
     """Replace the cell table at ``path`` with files that hold disjoint, sorted row-id ranges.
 
-    With ``splits`` (ascending row ids) the table gets one ``range=k`` folder per key
-    range, a row id equal to a split going to the lower range; the write itself is
-    range-partitioned over all tasks, so each task's sorted output lands in the folders
-    it overlaps. Without splits, Spark's sampled range partitioner makes ``n`` ranges.
+    ``splits`` are ascending row ids; the table gets one ``range=k`` folder per key range, a
+    row id equal to a split going to the lower range. The write is range-partitioned over
+    all tasks. Rows are sorted by range first, which is the order the partitioned writer
+    needs, so it keeps the sort by full key within every file.
     """
-    order = ["row_id", "family", "qualifier"]
-    if splits:
-        range_no = sum((F.col("row_id") > F.lit(s)).cast("int") for s in splits)
-        return publish(
-            cells.withColumn("range", range_no),
-            path,
-            range_partition=(None, order),
-            partition_by=["range"],
-            sort_within=order,
-        )
-    return publish(cells, path, range_partition=(n, ["row_id"]), sort_within=order)
+    order = ["range", "row_id", "family", "qualifier"]
+    range_no = F.lit(0)
+    for split in splits:
+        range_no = range_no + (F.col("row_id") > F.lit(split)).cast("int")
+    return publish(cells.withColumn("range", range_no), path, range_partition=(None, order), partition_by=["range"], sort_within=order)
+
+
+def source_print(spark: SparkSession, path: str) -> str:
+    """A short mark of a table's files (names, sizes, times) that changes when the table does."""
+    fs, hpath = _fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]

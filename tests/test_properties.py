@@ -1,7 +1,6 @@
 """Randomised checks against plain-Python versions of the same rules."""
 
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,22 +65,45 @@ def test_sums_match_brute_force(spark, seed):
     assert got == brute_sums(rows)
 
 
-def brute_terms(text):
-    """The term rules written with Python's re module, one token at a time."""
-    out = set()
-    for tok in re.findall(r"[A-Za-z0-9_@#':/.]+", text):
-        if not re.search(r"[A-Za-z0-9_]", tok):
-            continue
-        if re.fullmatch(r"(https?|ftp|file)://[A-Za-z0-9_@#/:.]*[A-Za-z0-9_@#/]", tok):
-            term = tok
+WORD = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_")
+
+
+def brute_term(token):
+    """One token's term, read character by character."""
+    for scheme in ("http://", "https://", "ftp://", "file://"):
+        if token.startswith(scheme) and len(token) > len(scheme) and "'" not in token and token[-1] not in ".:":
+            return token.lower()
+    words, lead, out, fresh, kept, previous = 0, "", "", True, -2, ""
+    for i, c in enumerate(token):
+        if c in WORD:
+            if previous not in WORD:
+                words += 1
+                fresh = kept != i - 1  # else the tail of a joined pair
+            out += c
         else:
-            m = re.fullmatch(r"[':/.]*([@#]?[A-Za-z0-9_]+)[@#':/.]*", tok)
-            if m:
-                term = m.group(1)
-            else:
-                term = "".join(re.findall(r"[^A-Za-z0-9_]*([A-Za-z0-9_]+'?[A-Za-z0-9_]*)[^A-Za-z0-9_]*", tok))
-        out.add(term.lower())
-    return out
+            if not words:
+                lead += c
+            if c == "'" and previous in WORD and fresh:
+                out += c
+                kept = i
+        previous = c
+    if words == 1:
+        signs = [c for c in lead if c in "@#"]
+        plain = "".join(c for c in out if c != "'")
+        if not signs or (len(signs) == 1 and lead[-1] in "@#"):
+            return ("".join(signs) + plain).lower()
+    return out.lower()
+
+
+def brute_terms(text):
+    tokens, now = [], ""
+    for c in text + " ":
+        if c in WORD or c in "@#':/.":
+            now += c
+        elif now:
+            tokens.append(now)
+            now = ""
+    return {brute_term(t) for t in tokens if WORD & set(t)}
 
 
 def test_terms_match_brute_force(spark):
