@@ -68,15 +68,15 @@ def posts(json_files_only: bool = True) -> str:
 # other tokens all punctuation goes but the first apostrophe right behind a word.
 TERMS = """
 SELECT DISTINCT id, lower(CASE
-    WHEN regexp_matches(tok, '^(http|https|ftp|file)://.') AND NOT contains(tok, '\x27') AND right(tok, 1) NOT IN ('.', ':') THEN tok
+    WHEN regexp_matches(tok, '^(http|https|ftp|file)://.') AND NOT contains(tok, chr(39)) AND right(tok, 1) NOT IN ('.', ':') THEN tok
     WHEN words = 1 AND signs = 0 THEN word
     WHEN words = 1 AND signs = 1 AND right(before, 1) IN ('@', '#') THEN right(before, 1) || word
-    ELSE replace(regexp_replace(regexp_replace(tok, '(\\w+)\x27(\\w*)', '\\1\u2019\\2', 'g'), '[^\\w\u2019]', '', 'g'), '\u2019', '\x27')
+    ELSE replace(regexp_replace(regexp_replace(tok, '(\\w+)\\x27(\\w*)', '\\1\u2019\\2', 'g'), '[^\\w\u2019]', '', 'g'), '\u2019', chr(39))
   END) AS term
 FROM (SELECT *, length(before) - length(translate(before, '@#', '')) AS signs
       FROM (SELECT id, tok, regexp_extract(tok, '\\w+') AS word, regexp_extract(tok, '^\\W*') AS before,
                    len(regexp_extract_all(tok, '\\w+')) AS words
-            FROM (SELECT id, unnest(regexp_extract_all(text, '[\\w@#\x27:/.]+')) AS tok FROM ({docs}) d) t) w) s
+            FROM (SELECT id, unnest(regexp_extract_all(text, '[\\w@#\\x27:/.]+')) AS tok FROM ({docs}) d) t) w) s
 WHERE words > 0
 """
 
