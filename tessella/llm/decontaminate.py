@@ -118,7 +118,7 @@ def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
                 )
 
     aligned = (
-        docs.select("text", "text_key").mapInArrow(hits, "text_key string, seed long, doc_at long")
+        T.small_batches(docs).select("text", "text_key").mapInArrow(hits, "text_key string, seed long, doc_at long")
         .join(seeds, "seed")
         .select("text_key", "item_id", "item_words", (F.col("doc_at") - F.col("at")).alias("shift"))
         .distinct()

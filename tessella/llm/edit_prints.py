@@ -169,7 +169,7 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
         digits = np.frombuffer("".join(members.column("fingerprint").to_pylist()).encode(), np.uint8).reshape(members.num_rows, -1)
         return np.stack([(one == digits).mean(axis=1) >= least + (1 - least) / 16 for one in digits])
 
-    found = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fingerprint string"))
+    found = cut_lineage(T.small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fingerprint string"))
     reps = found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
     width = DIGITS // BANDS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("fingerprint", b * width + 1, F.lit(width))))
@@ -222,7 +222,7 @@ def with_next(docs: DataFrame, use, schema: str) -> DataFrame:
             for part in _in_parts(rows):
                 yield use(part)
 
-    return placed.mapInArrow(follow, schema)
+    return T.small_batches(placed).mapInArrow(follow, schema)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

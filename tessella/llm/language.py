@@ -163,7 +163,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
                 share = np.where(known, np.clip(mean.max(axis=1), 0, 1), 0)
             yield batch.append_column("lang_pred", pa.array(names[best], pa.string())).append_column("lang_score", pa.array(share, pa.float64()))
 
-    return docs.mapInArrow(apply, T.with_fields(docs, "lang_pred string, lang_score double")).drop("_letters")
+    return T.small_batches(docs).mapInArrow(apply, T.with_fields(docs, "lang_pred string, lang_score double")).drop("_letters")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -100,7 +100,7 @@ def sketches(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
-    return docs.mapInArrow(sketch, schema)
+    return T.small_batches(docs).mapInArrow(sketch, schema)
 
 
 def _tentative(reps: DataFrame, percent: int) -> DataFrame:

@@ -82,7 +82,7 @@ def _all_runs(docs: DataFrame, run_words: int) -> DataFrame:
                     ["run", "doc_id", "_text_key", "begin", "end"],
                 )
 
-    return docs.select("doc_id", "_text_key", "text").mapInArrow(cut, "run long, doc_id long, _text_key long, begin int, end int")
+    return T.small_batches(docs).select("doc_id", "_text_key", "text").mapInArrow(cut, "run long, doc_id long, _text_key long, begin int, end int")
 
 
 def without_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:

@@ -30,8 +30,9 @@ from tessella.llm import text as T
 from tessella.sources.tables import table
 
 VIEWS = 2
-KEPT_WORDS = 150_000
+KEPT_WORDS = 100_000
 LONG = 48
+SLICE_BYTES = 4 << 20  # enough new words at once to fill the matrices
 _MARK = "▁"
 # No piece runs on into a next word, over a line feed or from a Latin letter to a full stop or comma.
 _WORD = re.compile(r" *[A-Za-zÀ-ɏ]+(?=[ .,\n]|$)| *[^ \n]+| +|\n")
@@ -202,8 +203,8 @@ class Segmenter:
                     self.known.update(zip(new[a : a + 4096], segment_alike(new[a : a + 4096], *self.how)))
 
 
-@lru_cache(maxsize=2)
 def segmenters(model: bytes, dropout: float, seed: int) -> list[Segmenter]:
+    """One segmenter for each view. A task makes its own, so that known words go with it."""
     return [Segmenter(vocabulary(model), zlib.crc32(b"%d:%d" % (seed, v)), dropout) for v in range(VIEWS)]
 
 
@@ -237,7 +238,7 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 1) -
 
     def apply(batches):
         views, spelled = segmenters(model, dropout, seed), vocabulary(model).spelled
-        for batch in T.slices(batches):
+        for batch in T.slices(batches, SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             packed = encode_texts(texts, views)
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
@@ -247,7 +248,7 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 1) -
                 "piece_ids", pa.ListArray.from_arrays(pa.array(ends), ids, mask=batch.column("text").is_null())
             ).append_column("lossless", pa.array(same))
 
-    return docs.mapInArrow(apply, T.with_fields(docs, "piece_ids array<int>, lossless boolean"))
+    return T.small_batches(docs).mapInArrow(apply, T.with_fields(docs, "piece_ids array<int>, lossless boolean"))
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:

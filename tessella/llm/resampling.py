@@ -42,7 +42,7 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    rows = T.small_batches(docs).select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << BITS)
     out[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
     return out
@@ -69,7 +69,7 @@ def importance(docs: DataFrame, target: np.ndarray, raw: np.ndarray) -> DataFram
             mean = np.bincount(row, ratio[bucket], batch.num_rows) / np.maximum(number, 1)
             yield batch.append_column("importance", pa.array(mean, pa.float64(), mask=number == 0))
 
-    return docs.mapInArrow(weigh, T.with_fields(docs, "importance double"))
+    return T.small_batches(docs).mapInArrow(weigh, T.with_fields(docs, "importance double"))
 
 
 def cut_for_top(values: DataFrame, column: str, count: int) -> int | None:

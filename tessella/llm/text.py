@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_ROWS = 2000
 BLOCK = 512
 
 
@@ -29,6 +30,18 @@ def with_fields(docs: DataFrame, ddl: str) -> StructType:
     return StructType([*docs.schema.fields, *StructType.fromDDL(ddl).fields])
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session's Arrow batches limited to ``BATCH_ROWS`` rows.
+
+    Batches are counted in rows, so the default of 10,000 long texts would fill the buffers of
+    both Spark and its Python workers. A lower limit set by the user stays.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``max_bytes``; a longer text stands alone."""
     for batch in batches:
@@ -39,6 +52,7 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, colu
             stop = max(int(np.searchsorted(ends, before + max_bytes, "right")), row + 1)
             yield batch.slice(row, stop - row)
             row = stop
+    pa.default_memory_pool().release_unused()  # the worker process outlives this task
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -89,7 +89,7 @@ def _document_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         )
 
     summed = (
-        sample.mapInArrow(count, "bucket long, other long, toxic long")
+        T.small_batches(sample).mapInArrow(count, "bucket long, other long, toxic long")
         .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toPandas()
     )
     counts, totals = np.zeros((2, 1 << BITS)), np.zeros(2)
@@ -178,7 +178,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 total += np.bincount(row, model.weights[column], batch.num_rows)
             yield batch.append_column("toxicity", pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30)))))
 
-    return docs.mapInArrow(apply, T.with_fields(docs, "toxicity double"))
+    return T.small_batches(docs).mapInArrow(apply, T.with_fields(docs, "toxicity double"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

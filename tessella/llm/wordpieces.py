@@ -116,7 +116,7 @@ def with_counts(docs: DataFrame, pieces: tuple[bytes, ...]) -> DataFrame:
             words = np.diff(T.words(data, offsets)[1])
             yield batch.append_column("n_words", pa.array(words, pa.int64())).append_column("n_pieces", pa.array(count_pieces(data, offsets, pieces), pa.int64()))
 
-    return docs.mapInArrow(count, T.with_fields(docs, "n_words long, n_pieces long"))
+    return T.small_batches(docs).mapInArrow(count, T.with_fields(docs, "n_words long, n_pieces long"))
 
 
 def document_token_counts(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
