@@ -30,9 +30,9 @@ from tessella.llm import text as T
 from tessella.sources.tables import table
 
 VIEWS = 2
-KEPT_WORDS = 100_000
+KEPT_WORDS = 50_000
 LONG = 48
-SLICE_BYTES = 4 << 20  # enough new words at once to fill the matrices
+SLICE_BYTES = 2 << 20  # enough new words at once to fill the matrices
 _MARK = "▁"
 # No piece runs on into a next word, over a line feed or from a Latin letter to a full stop or comma.
 _WORD = re.compile(r" *[A-Za-zÀ-ɏ]+(?=[ .,\n]|$)| *[^ \n]+| +|\n")
