@@ -80,7 +80,7 @@ def _all_runs(docs: DataFrame, run_words: int) -> DataFrame:
                     [pa.array(np.concatenate(run).view(np.int64)), batch.column("doc_id").take(row), batch.column("_text_key").take(row),
                      pa.array(np.concatenate(begin).astype(np.int32)), pa.array(np.concatenate(end).astype(np.int32))],
                     ["run", "doc_id", "_text_key", "begin", "end"],
-                )
+                )
 
     return T.small_batches(docs).select("doc_id", "_text_key", "text").mapInArrow(cut, "run long, doc_id long, _text_key long, begin int, end int")
 
