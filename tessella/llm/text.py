@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
-BATCH_ROWS = 2000
+BATCH_BYTES = 2 << 20
 BLOCK = 512
 
 
@@ -31,14 +31,12 @@ def with_fields(docs: DataFrame, ddl: str) -> StructType:
 
 
 def small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with the session's Arrow batches limited to ``BATCH_ROWS`` rows.
+    """``docs``, with the session's Arrow batches limited to about ``BATCH_BYTES`` bytes.
 
-    Batches are counted in rows, so the default of 10,000 long texts would fill the buffers of
-    both Spark and its Python workers. A lower limit set by the user stays.
+    By default a batch may hold 10,000 texts or 64 MB, which every running task would buffer
+    several times over in Spark and in its Python worker.
     """
-    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
-        conf.set(name, str(BATCH_ROWS))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return docs
 
 
