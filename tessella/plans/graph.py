@@ -109,6 +109,11 @@ def follower_pagerank(spark: SparkSession, root: str, tol: float = 1e-4) -> Data
     return ranks.join(accounts(spark, root), "id").select("id", "screen_name", "rank")
 
 
+def follower_pagerank_fixed(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
+    """Ranks after exactly ``rounds`` rounds, converged or not: the same figures on every run and engine."""
+    return G.page_rank(edge_list(spark, root), fixed_iter=rounds)[0]
+
+
 def follower_components(spark: SparkSession, root: str) -> DataFrame:
     """Undirected components of the edge-list graph, joined to accounts."""
     comps = G.connected_components(edge_list(spark, root))
@@ -234,6 +239,18 @@ OLDEST_FOLLOWER_SQL = (
     " FROM (" + _VERTICES + ") v LEFT JOIN best b ON v.id = b.id LEFT JOIN accounts fa ON b.fid = fa.account_id"
 )
 
+FOLLOWER_PAGERANK_FIXED_SQL = (
+    "WITH v AS (SELECT src AS id FROM follows UNION SELECT dst FROM follows),"
+    " e AS (SELECT src, dst, 1e0 / count(*) OVER (PARTITION BY src) AS w FROM follows),"
+    " r0 AS (SELECT id, 1e0 AS rank FROM v)"
+    + "".join(
+        f", r{i} AS (SELECT id, 0.15e0 + 0.85e0 * coalesce(s, 0) AS rank FROM v LEFT JOIN"
+        f" (SELECT dst, sum(rank * w) AS s FROM e JOIN r{i - 1} ON src = id GROUP BY dst) ON dst = id)"
+        for i in range(1, 11)
+    )
+    + " SELECT id, rank FROM r10"
+)
+
 _SIMPLE = "SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM follows WHERE src <> dst"
 
 FOLLOWER_TRIANGLES_SQL = (

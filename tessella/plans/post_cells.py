@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,6 +153,18 @@ def search_any_terms(spark: SparkSession, root: str, terms: Sequence[str] = DEFA
     return search_records(spark, root, hits)
 
 
+def account_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Which posts mention which accounts: one search of the stored term index for all accounts."""
+    names = load(spark, root, "accounts").select(
+        F.col("account_id").cast("long"),
+        F.concat(F.lit("@"), F.translate("screen_name", ascii_uppercase, ascii_lowercase)).alias("term"),
+    )
+    hits = names.distinct().join(term_index(spark, root), "term").select("account_id", "id").distinct()
+    return hits.join(search_records(spark, root, hits), "id").select(
+        "account_id", F.col("id").alias("post_id"), F.col("screenname").alias("author"), "text"
+    )
+
+
 def write_sharded_index(spark: SparkSession, root: str, shards: int = 10) -> str:
     postings = search.sharded_postings(live_texts(spark, root), shards)
     # Range-partitioned by (shard, term, id) over all tasks: each shard folder receives
@@ -308,6 +321,13 @@ SEARCH_ANY_TERMS_SQL = (
     " (SELECT id FROM (" + POST_TERMS_SQL + ") t WHERE term IN ('with', 'from'))"
 )
 
+ACCOUNT_MENTIONS_SQL = (
+    "SELECT DISTINCT a.account_id, r.id AS post_id, r.screenname AS author, r.text FROM accounts a"
+    " JOIN (" + POST_TERMS_SQL + ") t ON t.term = '@' || translate(a.screen_name, '"
+    + ascii_uppercase + "', '" + ascii_lowercase + "')"
+    " JOIN (" + _RECORDS + ") r ON r.id = t.id"
+)
+
 SEARCH_ALL_TERMS_SQL = (
     "SELECT id, screenname, text FROM (" + _RECORDS + ") r WHERE id IN"
     " (SELECT id FROM (" + POST_TERMS_SQL + ") t WHERE term IN ('with', 'from')"
