@@ -10,6 +10,8 @@ words (or the whole item, if shorter) of which four in five agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +21,22 @@ from tessella.llm import text as T
 from tessella.session import cut_lineage
 from tessella.sources.tables import table
 
-# Each mask misses one place in every five, four or three, or an irregular choice of places.
-MASKS = ("111101111", "1110111011", "11011011011", "110100111011")
+# Masks by the fewest words of an item. Wherever a fifth of a long enough stretch is changed, one of them still fits.
+MASKS = {
+    5: ("1111", "11101", "11011", "10111"),
+    10: ("11111", "111011", "11010011"),
+    13: ("11010111", "1110010011", "1110100000011"),
+}
 MIN_WORDS = 13
-LEAST_ITEM = 5
+LEAST_ITEM = min(MASKS)
 FILTER_BITS = 24
 
 
-def _seeds(hashes: np.ndarray, bounds: np.ndarray, masks: list[str]):
+def masks_for(item_words: int) -> tuple[str, ...]:
+    return MASKS[max(n for n in MASKS if n <= item_words)]
+
+
+def _seeds(hashes: np.ndarray, bounds: np.ndarray, masks: Sequence[str]):
     """For each mask, its hashes and the word positions at which they start."""
     ends = np.repeat(bounds[1:], np.diff(bounds))
     weights = T.keys(64, 61)
@@ -43,7 +53,7 @@ def _seeds(hashes: np.ndarray, bounds: np.ndarray, masks: list[str]):
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """``seed, item_id, at, item_words`` of every item; one too short for the masks is one seed."""
+    """``seed, item_id, at, item_words`` of every item."""
 
     def cut(batches):
         for batch in T.slices(batches):
@@ -52,8 +62,7 @@ def _item_seeds(items: DataFrame) -> DataFrame:
                 own = hashes[bounds[row] : bounds[row + 1]]
                 if len(own) < LEAST_ITEM:
                     continue
-                masks = [m for m in MASKS if len(m) <= len(own)] or ["1" * len(own)]
-                for _, seed, at in _seeds(own, np.array([0, len(own)]), masks):
+                for _, seed, at in _seeds(own, np.array([0, len(own)]), masks_for(len(own))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(seed.view(np.int64)), pa.array([item] * len(seed), pa.string()), pa.array(at), pa.array([len(own)] * len(seed), pa.int64())],
                         ["seed", "item_id", "at", "item_words"],
@@ -75,12 +84,13 @@ def _text_key(column: str = "text") -> Column:
     return F.md5(F.coalesce(F.col(column), F.lit("")).cast("binary"))
 
 
-def _best_stretch(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, length and agreeing words of the best stretch, a difference costing four agreements."""
+def _longest_stretch(same: np.ndarray) -> tuple[int, int, int]:
+    """Start, length and agreeing words of the longest stretch of which four in five words agree."""
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
     low = np.minimum.accumulate(total)
-    end = int(np.argmax(total - low))
-    start = int(np.flatnonzero(total[: end + 1] == low[end])[-1])
+    starts = np.searchsorted(-low, -total)  # the first place from which the sum to here is not negative
+    end = int(np.argmax(np.arange(len(total)) - starts))
+    start = int(starts[end])
     return start, end - start, int(same[start:end].sum())
 
 
@@ -101,8 +111,8 @@ def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.select(F.col("item_id").cast("string"), F.lower("text").alias("text"))
     seeds = cut_lineage(_item_seeds(items).distinct())
     passing = _bit_filter(seeds)
-    short = seeds.where(F.col("item_words") < max(map(len, MASKS))).select("item_words").distinct().collect()
-    masks = [*MASKS, *("1" * r[0] for r in short if r[0] < min(map(len, MASKS)))]
+    sizes = seeds.select(F.least("item_words", F.lit(MIN_WORDS))).distinct().collect()
+    masks = sorted({m for r in sizes for m in masks_for(r[0])})
     docs = docs.select("doc_id", F.lower("text").alias("text"), _text_key().alias("text_key"))
 
     def hits(batches):
@@ -154,7 +164,7 @@ def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
             for r in rows:
                 item, own = np.frombuffer(r["words"], np.uint64), np.frombuffer(r["doc_words"], np.uint64)
                 other = item[r["item_at"] : r["item_at"] + len(own)]
-                start, length, equal = _best_stretch(own[: len(other)] == other)
+                start, length, equal = _longest_stretch(own[: len(other)] == other)
                 if length >= min(MIN_WORDS, len(item)):
                     keep.append({"doc_id": r["doc_id"], "text_key": r["text_key"], "item_id": r["item_id"], "first_word": r["doc_at"] + start, "n_words": length, "n_equal": equal})
             yield pa.RecordBatch.from_pylist(
