@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.llm import text as T
@@ -77,7 +77,7 @@ def _set_key(values: np.ndarray) -> bytes | None:
 
 
 def sketches(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands, signature`` of each row of ``docs(doc_id, text)``."""
+    """``doc_id, text_key, n_shingles, set_key, bands, signature`` of each row of ``docs(doc_id, text_key, text)``."""
     bands = bands_needed(percent)
     weights = T.keys(ROWS, 41)
 
@@ -91,20 +91,21 @@ def sketches(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) for s in sets], pa.binary()),
                     pa.array(band_keys, pa.list_(pa.int64())),
                     pa.array([None if m is None else pack(m) for m in low], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "bands", "signature"],
+                ["doc_id", "text_key", "n_shingles", "set_key", "bands", "signature"],
             )
 
-    schema = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
+    schema = "doc_id long, text_key string, n_shingles long, set_key binary, bands array<long>, signature binary"
     return T.small_batches(docs).mapInArrow(sketch, schema)
 
 
 def _tentative(reps: DataFrame, percent: int) -> DataFrame:
-    """``rep, cluster``: sets that buckets and estimated similarity hold together."""
+    """``node, cluster``: sets that buckets and estimated similarity hold together."""
     count = bands_needed(percent) * ROWS
     share = percent / 100
     agree = share + (1 - share) / 4
@@ -114,11 +115,11 @@ def _tentative(reps: DataFrame, percent: int) -> DataFrame:
         packed = np.frombuffer(b"".join(members.column("signature").to_pylist()), np.uint64).reshape(members.num_rows, -1)
         return np.stack([likeness(one, packed, count) >= cutoff for one in packed])
 
-    entries = reps.select("rep", F.explode("bands").alias("band"))
-    hubs = entries.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = entries.join(hubs, "band").select("hub", "rep").distinct()
-    edges = T.group_links(members.join(reps.select("rep", "signature"), "rep"), "hub", "rep", similar)
-    return component_labels(edges).withColumnsRenamed({"id": "rep", "component": "cluster"})
+    entries = reps.select("node", F.explode("bands").alias("band"))
+    hubs = entries.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    members = entries.join(hubs, "band").select("hub", "node").distinct()
+    edges = T.group_links(members.join(reps.select("node", "signature"), "node"), "hub", "node", similar)
+    return component_labels(edges).withColumnsRenamed({"id": "node", "component": "cluster"})
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -139,7 +140,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _confirmed(docs: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``id, component`` over representatives whose full sets reach the threshold."""
+    """``id, component`` over the nodes whose full sets reach the threshold."""
 
     def full_sets(batches):
         for batch, sets in _sets(batches, shingle):
@@ -156,7 +157,7 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, shingle: int, percent: int)
 
     wanted = docs.join(clusters.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     values = wanted.select("doc_id", "text").mapInArrow(full_sets, "rep long, set_key binary, values binary")
-    return component_labels(T.group_links(values.join(clusters, ["rep", "set_key"]), "cluster", "rep", alike))
+    return component_labels(T.group_links(values.join(clusters, ["rep", "set_key"]), "cluster", "node", alike))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -170,21 +171,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     name one; alone they have a null class and are kept. Rows that repeat an id are judged
     each by its text. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketch = cut_lineage(sketches(docs, shingle, percent))
+    return _classes(docs.select(F.col("doc_id").cast("long"), "text"), shingle, percent).drop("text_key")
+
+
+def _text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+
+
+def _classes(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with the ``text_key`` of each row.
+
+    Sets are linked by a hash of their own, since rows that repeat an id have several sets.
+    """
+    sketch = cut_lineage(sketches(docs.withColumn("text_key", _text_key()), shingle, percent))
     first = F.min(F.struct("doc_id", "bands", "signature"))
     reps = cut_lineage(
         sketch.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
         .agg(first.alias("f"))
-        .select("set_key", F.col("f.doc_id").alias("rep"), "f.bands", "f.signature")
+        .select("set_key", F.xxhash64("set_key").alias("node"), F.col("f.doc_id").alias("rep"), "f.bands", "f.signature")
     )
-    clusters = cut_lineage(_tentative(reps, percent).join(reps.select("rep", "set_key"), "rep"))
-    classes = _confirmed(docs, clusters, shingle, percent).withColumnRenamed("id", "rep")
-    named = reps.select("set_key", "rep").join(classes, "rep", "left")
-    component = F.coalesce("component", "rep", "doc_id")
-    return sketch.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    clusters = cut_lineage(_tentative(reps, percent).join(reps.select("node", "rep", "set_key"), "node"))
+    linked = cut_lineage(_confirmed(docs, clusters, shingle, percent).withColumnRenamed("id", "node").join(clusters.select("node", "rep", "set_key"), "node"))
+    lowest = cut_lineage(linked.groupBy("component").agg(F.min("rep").alias("lowest")))
+    named = reps.select("set_key", "rep").join(linked.join(lowest, "component").select("set_key", "lowest"), "set_key", "left")
+    component = F.coalesce("lowest", "rep", "doc_id")
+    return sketch.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
@@ -194,10 +207,10 @@ def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     A text without words has no class and stays, as does a row without an id unless a row
     with an id has the same words.
     """
-    classes = near_duplicates(docs, shingle, percent)
-    gone = cut_lineage(classes.where("not kept").select(F.col("doc_id").alias("_gone")).distinct())
+    classes = _classes(docs.select(F.col("doc_id").cast("long"), "text"), shingle, percent)
+    gone = cut_lineage(classes.where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct())
     twice = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_twice")))
-    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (_text_key() == F.col("_gone_text")), "left_anti")
     again = F.col("doc_id").eqNullSafe(F.col("_twice"))
     return left.join(twice, again, "left_anti").union(left.join(twice, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
