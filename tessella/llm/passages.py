@@ -1,11 +1,13 @@
 """Repeated passages across documents, found by sliding runs of consecutive sentences.
 
-From every sentence a run goes on over as many sentences as it takes to hold ``RUN_WORDS``
-words. Sentences of more than twice that length are first cut after words picked by their
-hash, which are the same words wherever the stretch stands. Runs are hashed and counted over all documents; wherever a run occurs other than at
-its first place (smallest id, then earliest sentence), its sentences are covered, and covered
-sentences are removed. Where a run ends depends on its own words alone, so a shared passage
-gives the same runs in every document, whatever surrounds it.
+From every sentence a run goes on, and to every sentence a run leads up, over as many
+sentences as it takes to hold ``RUN_WORDS`` words. Sentences of more than twice that length
+are first cut after the word of smallest hash in every ``WINDOW`` words, which are the same
+words wherever the stretch stands. Runs are hashed and counted over all documents; wherever a
+run occurs other than at its first place (smallest id, then earliest sentence), its sentences
+are covered, and covered sentences are removed. The extent of a run depends on its own words
+alone, so a shared passage gives the same runs in every document, whatever surrounds it, and
+together they cover all its sentences.
 
 Hashes are counted with partial sums before the shuffle, and a frequent run is joined to its
 one first place, which Spark can split, so a passage in a third of all documents loads no task.
@@ -23,6 +25,7 @@ from tessella.session import cut_lineage
 from tessella.sources.tables import table
 
 RUN_WORDS = 15
+WINDOW = 8
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?\n")] = True
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -34,7 +37,7 @@ def sentence_starts(text: np.ndarray, hashes: np.ndarray, word_at: np.ndarray, r
 
     A sentence ends after its marks ``.``, ``!``, ``?`` or line feed and the white space that
     follows, so the sentences put together are the text. One of more than ``2 * run_words``
-    words is cut after about every eighth word.
+    words is cut at least once in every ``WINDOW`` words.
     """
     if not len(text):
         return np.zeros(0, np.int64)
@@ -46,20 +49,26 @@ def sentence_starts(text: np.ndarray, hashes: np.ndarray, word_at: np.ndarray, r
     starts = np.concatenate([[0], first])
     sentence = np.searchsorted(starts, word_at, "right")
     long = np.bincount(sentence)[sentence] > 2 * run_words
-    after = np.flatnonzero(long & (hashes % np.uint64(8) == 0)) + 1
+    if not long.any():
+        return starts
+    window = np.flatnonzero(long[WINDOW - 1 :] & (sentence[WINDOW - 1 :] == sentence[: 1 - WINDOW]))
+    after = window + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[window].argmin(axis=1) + 1
     return np.union1d(starts, word_at[after[after < len(word_at)]])
 
 
 def runs(hashes: np.ndarray, word_at: np.ndarray, starts: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and end sentence (exclusive) of every run of one text."""
     first = np.searchsorted(word_at, np.append(starts, np.iinfo(np.int64).max))  # words before each sentence
-    end = np.searchsorted(first, first[:-1] + run_words)
-    begin = np.flatnonzero(end <= len(starts))
-    end = end[begin]
+    onward = np.searchsorted(first, first + run_words)
+    back_to = np.searchsorted(first, first - run_words, "right") - 1
+    whole, led = np.flatnonzero(onward < len(first)), np.flatnonzero(back_to >= 0)
+    # A sentence in which no word starts goes with the one before, so that equal words are one run.
+    size = len(hashes) + 1
+    a, b = np.divmod(np.unique(np.concatenate([first[whole] * size + first[onward[whole]], first[back_to[led]] * size + first[led]])), size)
+    begin, end = (np.searchsorted(first, x, "right") - 1 for x in (a, b))
     powers = np.cumprod(np.full(len(hashes) + 1, _FACTOR))
     back = np.cumprod(np.full(len(hashes) + 1, _INVERSE))
     total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers[:-1])])
-    a, b = first[begin], first[end]
     return T.mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64)), begin, end
 
 
