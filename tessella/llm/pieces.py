@@ -1,11 +1,12 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Encoding merges neighbouring symbols by an agenda, best merge first. With dropout every
-candidate taken from the agenda is skipped if a keyed hash of seed, word, place and merge
-falls below the rate, so a training run sees words cut in varied ways while a repeated or
-retried job gives the same ids. A document follows one of ``VIEWS`` keys, chosen by its text;
-words of equal key are segmented once and then looked up. New words of equal length share one
-matrix of agendas, from which every word takes its best merge in the same numpy step.
+candidate taken from the agenda is skipped if a keyed hash of its turn falls below the rate.
+Each occurrence of a word has a key of its own, from seed, document and place, so a training
+run sees words cut in varied ways while a repeated or retried job gives the same ids. Words
+are segmented once without dropout; an occurrence that skips none of those merges looks its
+ids up, the others are segmented anew. Words of equal length share one matrix of agendas,
+from which every word takes its best merge in the same numpy step.
 
 Without dropout the ids are those of the SentencePiece library. The one exception makes
 decoding lossless: a literal word-start mark in a text is written as bytes, not as a space.
@@ -29,15 +30,14 @@ from pyspark.sql import functions as F
 from tessella.llm import text as T
 from tessella.sources.tables import table
 
-VIEWS = 2
 KEPT_WORDS = 50_000
 LONG = 48
-SLICE_BYTES = 2 << 20  # enough new words at once to fill the matrices
+SLICE_BYTES = 1 << 20  # enough words at once to fill the matrices
 _MARK = "▁"
 # No piece runs on into a next word, over a line feed or from a Latin letter to a full stop or comma.
 _WORD = re.compile(r" *[A-Za-zÀ-ɏ]+(?=[ .,\n]|$)| *[^ \n]+| +|\n")
 _ACROSS = re.compile(r"[^ ] |\n|[A-Za-zÀ-ɏ][.,]")
-_BY_MERGE, _BY_PLACE, _SPREAD = 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D27D4EB4F
+_BY_TURN = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -91,14 +91,19 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(ids, ranks, bytes_, spelled, pairs, np.array([merges[k] for k in pairs.tolist()], np.int32), letters)
 
 
+def skips(keys: np.ndarray, turn: int | np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the words of these keys skip the merge of that turn."""
+    return T.mix(keys + np.asarray(turn, np.uint64) * _BY_TURN) >> np.uint64(48) < np.uint64(dropout * 0x10000)
+
+
 def segment(word: str, vocab: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
     """Piece ids of one word with its leading spaces."""
     ids, ranks = vocab.ids, vocab.ranks
     symbols: list[str] = list(word)
     count = len(symbols)
     before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-    limit = int(dropout * 0x10000)
-    salt = zlib.crc32(word.encode("utf-8", "surrogatepass"), key) if limit else 0
+    skip = skips(np.full(3 * count, key, np.uint64), np.arange(3 * count), dropout).tolist() if dropout else []
+    turn = -1
     agenda = []
     for i in range(count - 1):
         merged = ids.get(symbols[i] + symbols[i + 1])
@@ -110,7 +115,8 @@ def segment(word: str, vocab: Vocabulary, key: int = 0, dropout: float = 0.0) ->
         j = after[i]
         if j >= count or not symbols[i] or len(symbols[i]) + len(symbols[j]) != len(piece):
             continue  # one of the two has merged otherwise
-        if limit and (((salt ^ merged * _BY_MERGE) + i * _BY_PLACE) * _SPREAD >> 40) & 0xFFFF < limit:
+        turn += 1
+        if skip and skip[turn]:
             continue
         symbols[i], symbols[j] = piece, ""
         after[i] = j = after[j]
@@ -132,8 +138,8 @@ def segment(word: str, vocab: Vocabulary, key: int = 0, dropout: float = 0.0) ->
     return out
 
 
-def segment_alike(words: list[str], vocab: Vocabulary, key: int, dropout: float) -> list[bytes]:
-    """``segment`` for many words of one length, as packed 32-bit ids."""
+def segment_alike(words: list[str], vocab: Vocabulary, key: int | np.ndarray, dropout: float) -> list[bytes]:
+    """``segment`` for many words of one length, under one key or one for each, as packed 32-bit ids."""
     length, count = len(words[0]), len(words)
     points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     symbols = np.full((count, length + 1), -1, np.int32)
@@ -152,18 +158,17 @@ def segment_alike(words: list[str], vocab: Vocabulary, key: int, dropout: float)
     merged[:, :-1], agenda[:, :-1] = merge(symbols[:, :-1], symbols[:, 1:])
     before = np.tile(np.arange(-1, length, dtype=np.int16), (count, 1))
     after = np.tile(np.arange(1, length + 2, dtype=np.int16), (count, 1))
-    limit = int(dropout * 0x10000)
-    salt = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass"), key) for w in words] if limit else [0] * count, np.uint64)
-    row = np.flatnonzero(~odd)
+    keys = np.broadcast_to(np.asarray(key, np.uint64), count)
+    row, turn = np.flatnonzero(~odd), -1
     while len(row):
         i = agenda[row].argmin(axis=1)
         live = agenda[row, i] < _NEVER
         row, i = row[live], i[live]
         new = merged[row, i]
+        turn += 1
         take = np.ones(len(row), bool)
-        if limit:
-            draw = ((salt[row] ^ new.astype(np.uint64) * np.uint64(_BY_MERGE)) + i.astype(np.uint64) * np.uint64(_BY_PLACE)) * np.uint64(_SPREAD)
-            take = (draw >> np.uint64(40)) & np.uint64(0xFFFF) >= limit
+        if dropout:
+            take = ~skips(keys[row], turn, dropout)
             agenda[row[~take], i[~take]] = _NEVER
         r, i, new = row[take], i[take], new[take]
         j = after[r, i]
@@ -178,49 +183,74 @@ def segment_alike(words: list[str], vocab: Vocabulary, key: int, dropout: float)
     packed = symbols[whole].tobytes()
     out = [packed[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
     for r in np.flatnonzero(odd).tolist():
-        out[r] = array("i", segment(words[r], vocab, key, dropout)).tobytes()
+        out[r] = array("i", segment(words[r], vocab, int(keys[r]), dropout)).tobytes()
     return out
 
 
 class Segmenter:
-    """Packed ids of words under one key, kept for up to ``KEPT_WORDS`` words and those of one call."""
+    """Segments words under dropout; keeps their plain ids for up to ``KEPT_WORDS`` words and those of one call."""
 
-    def __init__(self, vocab: Vocabulary, key: int, dropout: float):
-        self.how = (vocab, key, dropout)
-        self.known: dict[str, bytes] = {}
+    def __init__(self, vocab: Vocabulary, dropout: float, seed: int):
+        self.vocab, self.dropout, self.seed = vocab, dropout, seed
+        self.plain: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        by_length: dict[int, list[str]] = {}
-        for w in words - self.known.keys():
-            by_length.setdefault(len(w), []).append(w)
-        for length, new in by_length.items():
-            if length > LONG:
-                self.known.update((w, array("i", segment(w, *self.how)).tobytes()) for w in new)
-            else:
-                for a in range(0, len(new), 4096):
-                    self.known.update(zip(new[a : a + 4096], segment_alike(new[a : a + 4096], *self.how)))
-
-
-def segmenters(model: bytes, dropout: float, seed: int) -> list[Segmenter]:
-    """One segmenter for each view. A task makes its own, so that known words go with it."""
-    return [Segmenter(vocabulary(model), zlib.crc32(b"%d:%d" % (seed, v)), dropout) for v in range(VIEWS)]
-
-
-def encode_texts(texts: list[str], views: list[Segmenter]) -> list[bytes]:
-    """Packed 32-bit ids of each text; an empty text has none."""
-    out = [b""] * len(texts)
-    mine: list[list[int]] = [[] for _ in views]
-    for i, text in enumerate(texts):
-        if text:
-            mine[zlib.crc32(text[:64].encode("utf-8", "surrogatepass"), len(text)) % len(views)].append(i)
-    for view, rows in zip(views, mine):
-        words = [_WORD.findall(" " + texts[i]) for i in rows]
-        view.learn(set().union(*words))
-        for i, own in zip(rows, words):
-            out[i] = b"".join(map(view.known.__getitem__, own))
-    return out
+        if len(self.plain) > KEPT_WORDS:
+            self.plain = {}
+        new = list(words - self.plain.keys())
+        self.plain.update(zip(new, self.cut(new, np.zeros(len(new), np.uint64), 0.0)))
+
+    def cut(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+        """Packed ids of each word under its key."""
+        out = [b""] * len(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else []:
+            for a in range(0, len(group), 4096):
+                rows = group[a : a + 4096].tolist()
+                own = [words[r] for r in rows]
+                if len(own[0]) > LONG:
+                    found = [array("i", segment(w, self.vocab, int(keys[r]), dropout)).tobytes() for r, w in zip(rows, own)]
+                else:
+                    found = segment_alike(own, self.vocab, keys[rows], dropout)
+                for r, ids in zip(rows, found):
+                    out[r] = ids
+        return out
+
+    def varied(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """Packed ids of each occurrence of a word under its key."""
+        self.learn(set(words))
+        out = list(map(self.plain.__getitem__, words))
+        if self.dropout:
+            # A word of n letters takes fewer than n merges.
+            turns = np.fromiter(map(len, words), np.int64, len(words)) - 1
+            left, skipping, turn = np.flatnonzero(turns > 0), [], 0
+            while len(left):
+                skip = skips(keys[left], turn, self.dropout)
+                skipping.append(left[skip])
+                turn += 1
+                left = left[~skip]
+                left = left[turns[left] > turn]
+            rows = np.concatenate([*skipping, np.zeros(0, np.int64)]).astype(np.int64)
+            for r, ids in zip(rows.tolist(), self.cut([words[r] for r in rows.tolist()], keys[rows], self.dropout)):
+                out[r] = ids
+        return out
+
+
+def segmenters(model: bytes, dropout: float, seed: int) -> Segmenter:
+    """What segments the words of a task. Each task makes its own, so that known words go with it."""
+    return Segmenter(vocabulary(model), dropout, seed)
+
+
+def encode_texts(texts: list[str], segmenter: Segmenter, doc_ids: list | None = None) -> list[bytes]:
+    """Packed 32-bit ids of each text; an empty text has none. Equal texts vary by their ``doc_ids``."""
+    words = [_WORD.findall(" " + t) if t else [] for t in texts]
+    ends = np.cumsum([0, *map(len, words)])
+    own = [zlib.crc32((t or "").encode("utf-8", "surrogatepass")) << 32 | zlib.crc32(b"%d:%a" % (segmenter.seed, i)) for t, i in zip(texts, doc_ids or [None] * len(texts))]
+    place = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
+    keys = T.mix(T.mix(np.repeat(np.array(own, np.uint64), np.diff(ends))) + place.astype(np.uint64))
+    packed = segmenter.varied([w for of_text in words for w in of_text], keys)
+    return [b"".join(packed[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def decode_ids(packed: bytes, spelled: list[bytes]) -> str:
@@ -237,10 +267,10 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 1) -
     docs = docs.drop("piece_ids", "lossless")
 
     def apply(batches):
-        views, spelled = segmenters(model, dropout, seed), vocabulary(model).spelled
+        segmenter, spelled = segmenters(model, dropout, seed), vocabulary(model).spelled
         for batch in T.slices(batches, SLICE_BYTES):
             texts = batch.column("text").to_pylist()
-            packed = encode_texts(texts, views)
+            packed = encode_texts(texts, segmenter, batch.column("doc_id").to_pylist() if "doc_id" in batch.schema.names else None)
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
             same = [decode_ids(p, spelled) == (t or "") for p, t in zip(packed, texts)]
