@@ -3,10 +3,9 @@
 Encoding merges neighbouring symbols by an agenda, best merge first. With dropout every
 candidate taken from the agenda is skipped if a keyed hash of its turn falls below the rate.
 Each occurrence of a word has a key of its own, from seed, document and place, so a training
-run sees words cut in varied ways while a repeated or retried job gives the same ids. Words
-are segmented once without dropout; an occurrence that skips none of those merges looks its
-ids up, the others are segmented anew. Words of equal length share one matrix of agendas,
-from which every word takes its best merge in the same numpy step.
+run sees words cut in varied ways while a repeated or retried job gives the same ids. Occurrences
+that skip the same turns of the same word are segmented once. Words of equal length share one
+matrix of agendas, from which every word takes its best merge in the same numpy step.
 
 Without dropout the ids are those of the SentencePiece library. The one exception makes
 decoding lossless: a literal word-start mark in a text is written as bytes, not as a space.
@@ -19,8 +18,12 @@ import os
 import re
 import zlib
 from array import array
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from tessella.llm import text as T
 from tessella.sources.tables import table
 
-KEPT_WORDS = 50_000
+KEPT_CUTS = 400_000
 LONG = 48
 SLICE_BYTES = 1 << 20  # enough words at once to fill the matrices
 _MARK = "▁"
@@ -67,8 +70,8 @@ def vocabulary(model: bytes) -> Vocabulary:
     import sentencepiece
 
     own = sentencepiece.SentencePieceProcessor(model_proto=model)
-    count = own.get_piece_size()
-    names = [own.id_to_piece(i).replace(_MARK, " ") for i in range(count)]
+    size = own.get_piece_size()
+    names = [own.id_to_piece(i).replace(_MARK, " ") for i in range(size)]
     bytes_ = [0] * 256
     spelled, ids = [n.encode() for n in names], {}
     for i, name in enumerate(names):
@@ -81,7 +84,7 @@ def vocabulary(model: bytes) -> Vocabulary:
             ids[name] = i
     if not all(bytes_) or any(_ACROSS.search(name) for name in ids):
         raise ValueError("the model needs byte fallback and pieces that stay within a word")
-    ranks = np.argsort(np.argsort([-own.get_score(i) for i in range(count)], kind="stable")).astype(np.int32)
+    ranks = np.argsort(np.argsort([-own.get_score(i) for i in range(size)], kind="stable")).astype(np.int32)
     merges = {ids[p[:k]] << 32 | ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
     pairs = np.array(sorted(merges), np.int64)
     letters = np.full(0x110000, -1, np.int32)
@@ -96,14 +99,16 @@ def skips(keys: np.ndarray, turn: int | np.ndarray, dropout: float) -> np.ndarra
     return T.mix(keys + np.asarray(turn, np.uint64) * _BY_TURN) >> np.uint64(48) < np.uint64(dropout * 0x10000)
 
 
-def segment(word: str, vocab: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
-    """Piece ids of one word with its leading spaces."""
+def segment(word: str, vocab: Vocabulary, skip: Sequence[bool] = ()) -> tuple[list[int], int]:
+    """Piece ids of one word with its leading spaces, and how many turns the agenda took.
+
+    ``skip`` says by turn which merges are dropped; later ones are not.
+    """
     ids, ranks = vocab.ids, vocab.ranks
     symbols: list[str] = list(word)
     count = len(symbols)
     before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-    skip = skips(np.full(3 * count, key, np.uint64), np.arange(3 * count), dropout).tolist() if dropout else []
-    turn = -1
+    turn = 0
     agenda = []
     for i in range(count - 1):
         merged = ids.get(symbols[i] + symbols[i + 1])
@@ -116,7 +121,7 @@ def segment(word: str, vocab: Vocabulary, key: int = 0, dropout: float = 0.0) ->
         if j >= count or not symbols[i] or len(symbols[i]) + len(symbols[j]) != len(piece):
             continue  # one of the two has merged otherwise
         turn += 1
-        if skip and skip[turn]:
+        if turn <= len(skip) and skip[turn - 1]:
             continue
         symbols[i], symbols[j] = piece, ""
         after[i] = j = after[j]
@@ -135,11 +140,14 @@ def segment(word: str, vocab: Vocabulary, key: int = 0, dropout: float = 0.0) ->
         if s:
             known = ids.get(s)
             out += [known] if known is not None else [vocab.bytes_[b] for b in s.encode("utf-8", "surrogatepass")]
-    return out
+    return out, turn
 
 
-def segment_alike(words: list[str], vocab: Vocabulary, key: int | np.ndarray, dropout: float) -> list[bytes]:
-    """``segment`` for many words of one length, under one key or one for each, as packed 32-bit ids."""
+def segment_alike(words: list[str], vocab: Vocabulary, skip: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """``segment`` for many words of one length: packed 32-bit ids, and turns.
+
+    ``skip`` has a row for each word and a column for each turn; the last column holds no skip.
+    """
     length, count = len(words[0]), len(words)
     points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     symbols = np.full((count, length + 1), -1, np.int32)
@@ -158,7 +166,7 @@ def segment_alike(words: list[str], vocab: Vocabulary, key: int | np.ndarray, dr
     merged[:, :-1], agenda[:, :-1] = merge(symbols[:, :-1], symbols[:, 1:])
     before = np.tile(np.arange(-1, length, dtype=np.int16), (count, 1))
     after = np.tile(np.arange(1, length + 2, dtype=np.int16), (count, 1))
-    keys = np.broadcast_to(np.asarray(key, np.uint64), count)
+    turns = np.zeros(count, np.int64)
     row, turn = np.flatnonzero(~odd), -1
     while len(row):
         i = agenda[row].argmin(axis=1)
@@ -166,10 +174,9 @@ def segment_alike(words: list[str], vocab: Vocabulary, key: int | np.ndarray, dr
         row, i = row[live], i[live]
         new = merged[row, i]
         turn += 1
-        take = np.ones(len(row), bool)
-        if dropout:
-            take = ~skips(keys[row], turn, dropout)
-            agenda[row[~take], i[~take]] = _NEVER
+        turns[row] += 1
+        take = ~skip[row, min(turn, skip.shape[1] - 1)]
+        agenda[row[~take], i[~take]] = _NEVER
         r, i, new = row[take], i[take], new[take]
         j = after[r, i]
         k = after[r, j]
@@ -183,57 +190,114 @@ def segment_alike(words: list[str], vocab: Vocabulary, key: int | np.ndarray, dr
     packed = symbols[whole].tobytes()
     out = [packed[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
     for r in np.flatnonzero(odd).tolist():
-        out[r] = array("i", segment(words[r], vocab, int(keys[r]), dropout)).tobytes()
-    return out
+        ids, turns[r] = segment(words[r], vocab, skip[r].tolist())
+        out[r] = array("i", ids).tobytes()
+    return out, turns
 
 
 class Segmenter:
-    """Segments words under dropout; keeps their plain ids for up to ``KEPT_WORDS`` words and those of one call."""
+    """Segments words under dropout and keeps up to ``KEPT_CUTS`` results, besides those of one call.
+
+    How a word is cut depends only on the turns that it skips. The results form a tree: from the
+    cut without skips, each further skipped turn leads to the cut that it changes into. An
+    occurrence draws its turns one by one along this tree, and equal draws share the work.
+    """
 
     def __init__(self, vocab: Vocabulary, dropout: float, seed: int):
         self.vocab, self.dropout, self.seed = vocab, dropout, seed
-        self.plain: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.plain) > KEPT_WORDS:
-            self.plain = {}
-        new = list(words - self.plain.keys())
-        self.plain.update(zip(new, self.cut(new, np.zeros(len(new), np.uint64), 0.0)))
-
-    def cut(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
-        """Packed ids of each word under its key."""
-        out = [b""] * len(words)
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers = defaultdict(count().__next__)  # of all words, in order
+        self.plain = array("q")  # node of each numbered word without skips, -1 for a long one
+        self.next: dict[int, int] = {}  # node by node before and skipped turn
+        self.words: list[str] = []
+        self.skipped: list[tuple[int, ...]] = []
+        self.ids: list[bytes] = []
+        self.turns = array("q")
+
+    def add(self, words: list[str], skipped: list[tuple[int, ...]]) -> list[int]:
+        """Nodes of words of up to ``LONG`` letters with the turns that they skip."""
+        order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
+        words, skipped = [words[i] for i in order.tolist()], [skipped[i] for i in order.tolist()]
+        row = np.repeat(np.arange(len(words)), np.fromiter(map(len, skipped), np.int64, len(words)))
+        column = np.fromiter(chain.from_iterable(skipped), np.int64, len(row))
+        first, a = len(self.ids), 0
+        while a < len(words):
+            b = min(bisect_right(words, len(words[a]), key=len), a + 4096)
+            own = slice(*np.searchsorted(row, [a, b]))
+            skip = np.zeros((b - a, column[own].max(initial=-1) + 2), bool)
+            skip[row[own] - a, column[own]] = True
+            ids, turns = segment_alike(words[a:b], self.vocab, skip)
+            self.ids += ids
+            self.turns.frombytes(turns.tobytes())
+            a = b
+        self.words += words
+        self.skipped += skipped
+        nodes = np.empty(len(words), np.int64)
+        nodes[order] = np.arange(first, len(self.ids))
+        return nodes.tolist()
+
+    def cut(self, words: list[str], keys: np.ndarray) -> Iterator[bytes]:
+        """Packed ids of words of up to ``LONG`` letters, each under the draws of its key."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else []:
-            for a in range(0, len(group), 4096):
-                rows = group[a : a + 4096].tolist()
-                own = [words[r] for r in rows]
-                if len(own[0]) > LONG:
-                    found = [array("i", segment(w, self.vocab, int(keys[r]), dropout)).tobytes() for r, w in zip(rows, own)]
-                else:
-                    found = segment_alike(own, self.vocab, keys[rows], dropout)
-                for r, ids in zip(rows, found):
-                    out[r] = ids
+        out, a = [], 0
+        while a < len(words):
+            length = int(lengths[order[a]])
+            b = min(int(np.searchsorted(lengths, length, "right", sorter=order)), a + 4096)
+            rows = order[a:b]
+            skip = skips(keys[rows, None], np.arange(3 * length + 1), self.dropout)
+            skip[:, -1] = False
+            out += segment_alike([words[r] for r in rows.tolist()], self.vocab, skip)[0]
+            a = b
+        return map(out.__getitem__, np.argsort(order).tolist())
+
+    def next_skip(self, keys: np.ndarray, turn: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The first turn from ``turn`` on that each key skips, -1 if there is none before ``stop``."""
+        out, left, turn = np.full(len(keys), -1), np.flatnonzero(turn < stop), turn.copy()
+        while len(left):
+            skip = skips(keys[left], turn[left], self.dropout)
+            out[left[skip]] = turn[left[skip]]
+            left = left[~skip]
+            turn[left] += 1
+            left = left[turn[left] < stop[left]]
         return out
 
     def varied(self, words: list[str], keys: np.ndarray) -> list[bytes]:
         """Packed ids of each occurrence of a word under its key."""
-        self.learn(set(words))
-        out = list(map(self.plain.__getitem__, words))
-        if self.dropout:
-            # A word of n letters takes fewer than n merges.
-            turns = np.fromiter(map(len, words), np.int64, len(words)) - 1
-            left, skipping, turn = np.flatnonzero(turns > 0), [], 0
-            while len(left):
-                skip = skips(keys[left], turn, self.dropout)
-                skipping.append(left[skip])
-                turn += 1
-                left = left[~skip]
-                left = left[turns[left] > turn]
-            rows = np.concatenate([*skipping, np.zeros(0, np.int64)]).astype(np.int64)
-            for r, ids in zip(rows.tolist(), self.cut([words[r] for r in rows.tolist()], keys[rows], self.dropout)):
-                out[r] = ids
+        if len(self.ids) > KEPT_CUTS:
+            self.clear()
+        known = len(self.plain)
+        number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        fresh = list(islice(self.numbers, len(self.plain), None))
+        short = np.fromiter(map(len, fresh), np.int64, len(fresh)) <= LONG
+        nodes = np.full(len(fresh), -1)
+        nodes[short] = self.add(list(compress(fresh, short.tolist())), [()] * int(short.sum()))
+        self.plain.frombytes(nodes.tobytes())
+        node = np.frombuffer(self.plain, np.int64)[number]
+        left, turn = np.flatnonzero(node >= 0) if self.dropout else np.zeros(0, np.int64), np.zeros(len(words), np.int64)
+        alone = []
+        while len(left):
+            skipped = self.next_skip(keys[left], turn[left], np.frombuffer(self.turns, np.int64)[node[left]])
+            left, skipped = left[skipped >= 0], skipped[skipped >= 0]
+            turn[left] = skipped + 1
+            new = number[left] >= known  # a word first met now may not come again
+            alone.append(left[new])
+            left, skipped = left[~new], skipped[~new]
+            steps, of = np.unique(node[left] << 16 | skipped, return_inverse=True)
+            steps = steps.tolist()
+            new = [s for s in steps if s not in self.next]
+            self.next.update(zip(new, self.add([self.words[s >> 16] for s in new], [(*self.skipped[s >> 16], s & 0xFFFF) for s in new])))
+            node[left] = np.fromiter(map(self.next.__getitem__, steps), np.int64, len(steps))[of]
+        out = list(map(self.ids.__getitem__, node.tolist())) if self.ids else [b""] * len(words)
+        rows = np.concatenate([*alone, np.zeros(0, np.int64)]).astype(np.int64)
+        for i, ids in zip(rows.tolist(), self.cut([words[i] for i in rows.tolist()], keys[rows])):
+            out[i] = ids
+        for i in np.flatnonzero(node < 0).tolist():
+            turns = 3 * len(words[i])
+            skip = skips(np.full(turns, keys[i]), np.arange(turns), self.dropout).tolist() if self.dropout else ()
+            out[i] = array("i", segment(words[i], self.vocab, skip)[0]).tobytes()
         return out
 
 
