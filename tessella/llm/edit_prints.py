@@ -165,15 +165,15 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 ids, texts = zip(*part)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(fingerprints(texts), pa.string())], ["doc_id", "fingerprint"])
 
-    def alike(members):
-        digits = np.frombuffer("".join(members.column("fingerprint").to_pylist()).encode(), np.uint8).reshape(members.num_rows, -1)
-        return np.stack([(one == digits).mean(axis=1) >= least + (1 - least) / 16 for one in digits])
+    def similar(members):
+        digits = np.frombuffer("".join(members).encode(), np.uint8).reshape(len(members), -1)
+        return lambda i, others: (digits[others] == digits[i]).mean(axis=1) >= least + (1 - least) / 16
 
     found = cut_lineage(T.small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fingerprint string"))
     reps = found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
     width = DIGITS // BANDS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("fingerprint", b * width + 1, F.lit(width))))
-    links = T.group_links(reps.select("rep", "fingerprint", F.explode(bands).alias("band")), "band", "rep", alike)
+    links = T.group_links(reps.select("rep", "fingerprint", F.explode(bands).alias("band")), "band", "rep", "fingerprint", similar)
     named = reps.join(component_labels(links).withColumnRenamed("id", "rep"), "rep", "left")
     classes_ = named.select("fingerprint", F.coalesce("component", "rep").alias("_class"))
     return found.join(classes_, "fingerprint", "left").select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("_class")).alias("class_id"))

@@ -7,8 +7,9 @@ signature. Within buckets the share of equal bit pairs, corrected for chance agr
 estimates the similarity and splits the bucket into tentative clusters. Inside a cluster
 the full sets are compared exactly by counting shared shingles.
 
-Large groups are cut into blocks and compared block by block; tasks return a spanning tree
-of what is linked, never a list of pairs, so results stay in proportion to the documents.
+A large group is dealt into parts of bounded bytes, each with the group's first member. What is
+linked to that member is settled there, and only the rest meets the other parts, so data and
+results stay in proportion to the documents; tasks return stars, never lists of pairs.
 Two texts at the threshold share no band with a probability below one in a million.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,31 +113,34 @@ def _tentative(reps: DataFrame, percent: int) -> DataFrame:
     cutoff = share - 5 * math.sqrt(agree * (1 - agree) / count) / 0.75  # five standard deviations
 
     def similar(members):
-        packed = np.frombuffer(b"".join(members.column("signature").to_pylist()), np.uint64).reshape(members.num_rows, -1)
-        return np.stack([likeness(one, packed, count) >= cutoff for one in packed])
+        packed = np.frombuffer(b"".join(members), np.uint64).reshape(len(members), -1)
+        return lambda i, others: likeness(packed[i], packed[others], count) >= cutoff
 
     entries = reps.select("node", F.explode("bands").alias("band"))
-    hubs = entries.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = entries.join(hubs, "band").select("hub", "node").distinct()
-    edges = T.group_links(members.join(reps.select("node", "signature"), "node"), "hub", "node", similar)
+    shared = entries.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = entries.join(cut_lineage(shared), "band").select("hub", "node").distinct()
+    edges = T.group_links(cut_lineage(members.join(reps.select("node", "signature"), "node")), "hub", "node", "signature", similar)
     return component_labels(edges).withColumnsRenamed({"id": "node", "component": "cluster"})
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two of the sets share, as a square matrix."""
-    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    common = times > 1
-    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(common.sum()), 2048):
-        a, b = np.searchsorted(column, [first, first + 2048])
-        block = np.zeros((len(sets), 2048), np.float32)
-        block[row[a:b], column[a:b] - first] = 1
-        shared += block @ block.T
-    return shared
+def overlaps(members: list[bytes], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which of the packed sets share ``percent`` of what they unite with a given one."""
+    sizes = np.array([len(m) // 8 for m in members], np.int64)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    values, codes = np.unique(np.frombuffer(b"".join(members), np.uint64), return_inverse=True)
+    codes, mark = codes.astype(np.int32), np.zeros(len(values), bool)
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        own = codes[ends[i] : ends[i + 1]]
+        mark[own] = True
+        if 4 * len(others) > len(sizes):
+            shared = np.diff(np.concatenate([[0], np.cumsum(mark[codes], dtype=np.int32)])[ends])[others]
+        else:
+            shared = np.array([np.count_nonzero(mark[codes[ends[j] : ends[j + 1]]]) for j in others], np.int64)
+        mark[own] = False
+        return 100 * shared.astype(np.int64) >= percent * (sizes[i] + sizes[others] - shared)
+
+    return alike
 
 
 def _confirmed(docs: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -149,15 +153,9 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, shingle: int, percent: int)
                 ["rep", "set_key", "values"],
             )
 
-    def alike(members):
-        sets = [np.frombuffer(x, np.uint64) for x in members.column("values").to_pylist()]
-        sizes = np.array([len(s) for s in sets], np.int64)
-        shared = shared_counts(sets).astype(np.int64)
-        return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-
     wanted = docs.join(clusters.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     values = wanted.select("doc_id", "text").mapInArrow(full_sets, "rep long, set_key binary, values binary")
-    return component_labels(T.group_links(values.join(clusters, ["rep", "set_key"]), "cluster", "node", alike))
+    return component_labels(T.group_links(cut_lineage(values.join(clusters, ["rep", "set_key"])), "cluster", "node", "values", lambda sets: overlaps(sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessella.session import cut_lineage
+
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 2 << 20
-BLOCK = 512
+BLOCK_BYTES = 16 << 20
 
 
 def fold_remainder(key: Column, folds: int) -> Column:
@@ -156,60 +158,85 @@ def grouped(batches: Iterable[pa.RecordBatch], by: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def in_block_pairs(rows: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
-    """Copy ``rows`` so that any two members of a group meet under one ``(group, lo, hi)`` key.
+def forest(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[np.ndarray]:
+    """The connected sets among ``count`` members, each with its lowest member first.
 
-    Groups are cut into blocks of about ``block`` members by a hash of ``member``; a key
-    holds at most two blocks, so its size is bounded however large the group is. ``part``
-    is the row's own block. Groups of one member are left out.
+    ``alike(i, others)`` tells which of ``others`` member ``i`` is linked to. Every member is held
+    against those not reached yet, or these against all just reached where they are fewer, so a
+    set of members that are all alike takes a single comparison each.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / F.lit(block)).cast("int")
-    return (
-        rows.join(sizes, group)
-        .withColumn("_blocks", blocks)
-        .withColumn("part", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumn("lo", F.least("part", "_other"))
-        .withColumn("hi", F.greatest("part", "_other"))
-        .drop("_n", "_blocks", "_other")
-    )
-
-
-def tree_edges(linked: np.ndarray) -> list[tuple[int, int]]:
-    """From a symmetric matrix of links, pairs that join each linked set to its first member."""
-    rest = linked.any(axis=1)
-    out = []
-    for root in range(len(linked)):
-        if not rest[root]:
-            continue
-        rest[root] = False
-        front = np.array([root])
-        while len(front):
-            front = np.flatnonzero(linked[front].any(axis=0) & rest)
-            rest[front] = False
-            out += [(root, int(i)) for i in front]
+    out, rest = [], np.arange(count)
+    while len(rest):
+        front, rest = rest[:1], rest[1:]
+        found = [front]
+        while len(front) and len(rest):
+            if len(front) <= len(rest):
+                hit = alike(int(front[0]), rest)
+                new, rest = rest[hit], rest[~hit]
+                front = np.concatenate([front[1:], new])
+            else:
+                hit = np.array([alike(int(i), front).any() for i in rest])
+                new, rest = rest[hit], rest[~hit]
+                front = new
+            found.append(new)
+        out.append(np.concatenate(found))
     return out
 
 
-def group_links(rows: DataFrame, group: str, member: str, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Edges ``src, dst`` that span what ``compare`` finds linked among the members of each group.
+Prepare = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+
 
-    ``compare`` takes up to two blocks of rows and returns their symmetric matrix of links.
-    ``member`` holds long ids. The edges of a task are a forest, so they never outnumber its rows.
+def group_links(rows: DataFrame, group: str, member: str, data: str, prepare: Prepare, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Edges ``src, dst`` that connect what is linked among the members of each group.
+
+    ``prepare`` takes the ``data`` of some members and returns what ``forest`` asks. ``member``
+    holds long ids. Edges form stars, so they never outnumber the rows.
+
+    Groups are numbered by longs too. One of more than ``block_bytes`` is dealt into parts, and its lowest member, the leader,
+    goes into all of them. Whatever is linked to the leader, directly or not, is settled by that.
+    Only the loose rest has to meet the members of the other parts, in a second pass, so a large
+    group of alike texts is sent once.
+    """
+    found = rows.groupBy(group).agg(F.count("*").alias("_n"), F.min(member).alias("_leader"), F.ceil(F.sum(F.octet_length(data)) / F.lit(block_bytes)).cast("int").alias("_parts"))
+    sizes = cut_lineage(found.where("_n > 1").drop("_n"))  # stored, so that Spark can split what joins a hot group
+    own = F.pmod(F.xxhash64(member), F.col("_parts")).cast("int")
+    parts = F.when(F.col(member) == F.col("_leader"), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array(own))
+    dealt = rows.select(group, member, data).join(sizes, group).withColumn("_part", F.explode(parts))
+
+    edges = cut_lineage(_in_groups(dealt, [group, "_part"], member, data, prepare, "_leader"))
+    loose = edges.where("loose is not null").select(F.col("loose").alias(group), F.col("src").alias(member))
+    edges = edges.where("loose is null").select("src", "dst")
+    if loose.isEmpty():
+        return edges
+    loose = cut_lineage(rows.select(group, member, data).join(loose, [group, member]))
+    chunks = loose.groupBy(group).agg(F.ceil(F.sum(F.octet_length(data)) / F.lit(block_bytes)).cast("int").alias("_chunks"))
+    chunks = cut_lineage(chunks.join(sizes, group))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    there = rows.select(group, member, data).join(chunks, group).select(group, member, data, own.alias("_part"), every("_chunks").alias("_chunk"))
+    chunk = F.pmod(F.xxhash64(member), F.col("_chunks")).cast("int")
+    sent = loose.join(chunks, group).select(group, member, data, every("_parts").alias("_part"), chunk.alias("_chunk"))
+    return edges.union(_in_groups(there.union(sent), [group, "_part", "_chunk"], member, data, prepare).select("src", "dst").where("src <> dst"))
+
+
+def _in_groups(dealt: DataFrame, by: list[str], member: str, data: str, prepare: Prepare, leader: str | None = None) -> DataFrame:
+    """Stars over what is linked under each key ``by``: ``src, dst``.
+
+    With ``leader``, the column that names it, members of a dealt out group that are not connected
+    to it follow as ``src`` with their group in ``loose``.
     """
 
     def link(batches):
-        for members in grouped(batches, [group, "lo", "hi"]):
-            if members.num_rows < 2:
-                continue
-            linked = compare(members)
-            np.fill_diagonal(linked, False)
-            if edges := tree_edges(linked):
-                ids = members.column(member).to_numpy()
-                a, b = np.array(edges).T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["src", "dst"])
-
-    by = [group, "lo", "hi"]
-    dealt = in_block_pairs(rows, group, member).repartition(*by).sortWithinPartitions(*by)
-    return dealt.mapInArrow(link, "src long, dst long")
+        for members in grouped(batches, by):
+            ids = members.column(member).to_numpy()
+            sets = forest(len(ids), prepare(members.column(data).to_pylist())) if len(ids) > 1 else [np.zeros(1, np.int64)]
+            src, dst = [np.repeat(ids[s[0]], len(s) - 1) for s in sets], [ids[s[1:]] for s in sets]
+            edges = pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))
+            yield pa.RecordBatch.from_arrays([*edges, pa.nulls(len(edges[0]), pa.int64())], ["src", "dst", "loose"])
+            if leader and members.column("_parts")[0].as_py() > 1:
+                head = members.column(leader)[0].as_py()
+                if apart := [ids[s] for s in sets if head not in ids[s]]:
+                    rest = np.concatenate(apart)
+                    group = np.full(len(rest), members.column(by[0])[0].as_py())
+                    yield pa.RecordBatch.from_arrays([pa.array(rest), pa.nulls(len(rest), pa.int64()), pa.array(group)], ["src", "dst", "loose"])
+
+    return dealt.repartition(*by).sortWithinPartitions(*by).mapInArrow(link, "src long, dst long, loose long")
