@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessella.session import cut_lineage, cut_lineage_observed, new_lineage_folder
@@ -397,15 +397,16 @@ def component_labels(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     )
     for rounds in range(1, max_iter + 1):
         both = state.union(state.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        centre = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-        large = (
+        # Stored before the join: Spark can split a hot centre only where no aggregate stands in between.
+        centre = cut_lineage(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
+        large = cut_lineage(
             both.where(F.col("dst") > F.col("src"))
             .join(centre, "src")
             .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
             .distinct()
         )
         # Every edge now points from the larger to the smaller vertex.
-        low = large.groupBy("src").agg(F.min("dst").alias("m"))
+        low = cut_lineage(large.groupBy("src").agg(F.min("dst").alias("m")))
         small = (
             large.join(low, "src")
             .select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst"))
@@ -557,3 +558,69 @@ def triangle_count(g: Graph) -> DataFrame:
     return g.vertices.select("id").distinct().join(counts, "id", "left").select(
         "id", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")
     )
+
+
+def core_numbers(g: Graph, max_iter: int = 500) -> DataFrame:
+    """``id, core``: the greatest k for which a vertex lies in a set whose members each have k neighbours in it.
+
+    Direction, loops and parallel edges do not matter. Every vertex starts with its number of
+    neighbours and then takes, again and again, the largest k for which k of its neighbours have k
+    or more; what stays is the core number. A round counts a vertex's neighbours by their value,
+    so a hub is a few partial counts and never a list of neighbours. Values only fall: once their
+    sum rests, all do. Raises ``NotConverged`` if that takes more than ``max_iter`` rounds.
+    """
+    links = _loop_edges(_undirected_simple(g.edges))
+    state, figures = cut_lineage_observed(links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("core")), total=F.sum("core"))
+    downward = Window.partitionBy("id").orderBy(F.desc("core"))
+    rounds, done = 0, figures["total"] is None
+    while not done and rounds < max_iter:
+        rounds += 1
+        by_value = (
+            links.join(state.withColumnRenamed("id", "src"), "src")
+            .groupBy(F.col("dst").alias("id"), "core")
+            .agg(F.count("*").alias("n"))
+        )
+        held = by_value.select("id", F.least("core", F.sum("n").over(downward)).alias("core")).groupBy("id").agg(F.max("core").alias("core"))
+        before = figures["total"]
+        state, figures = cut_lineage_observed(held, total=F.sum("core"))
+        done = figures["total"] == before
+    links.unpersist()
+    _ensure_converged("core_numbers", rounds, max_iter, done)
+    return g.vertices.select("id").distinct().join(state, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+
+
+def two_step_counts(links: DataFrame, block: int = 1000) -> DataFrame:
+    """``src, dst, common``: over how many vertices v the distinct ``links(src, dst)`` lead from src to v to dst.
+
+    A vertex with many links on either side is cut into blocks of about ``block`` links, and every
+    block in meets every block out under a key of its own, so no hub lands in one task.
+    """
+    sides = links.select(F.col("dst").alias("via"), F.lit(1).alias("i"), F.lit(0).alias("o")).union(links.select("src", F.lit(0), F.lit(1)))
+    blocks = sides.groupBy("via").agg(F.ceil(F.sum("i") / block).cast("int").alias("ins"), F.ceil(F.sum("o") / block).cast("int").alias("outs"))
+    blocks = cut_lineage(blocks.where("ins > 0 and outs > 0"))
+    own = lambda column, count: F.pmod(F.xxhash64(column), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    into = links.withColumnRenamed("dst", "via").join(blocks, "via").select("via", "src", own("src", "ins").alias("a"), every("outs").alias("b"))
+    out = links.withColumnRenamed("src", "via").join(blocks, "via").select("via", "dst", every("ins").alias("a"), own("dst", "outs").alias("b"))
+    return into.join(out, ["via", "a", "b"]).groupBy("src", "dst").agg(F.count("*").alias("common"))
+
+
+def suggest_links(g: Graph, k: int = 10) -> DataFrame:
+    """``id, rank, suggested_id, common``: for each vertex the ``k`` it might link to next.
+
+    Candidates are the listed vertices (``known``) two steps away and not linked to yet, those
+    reached over the most vertices first, then those of smallest id. Loops do not count.
+    """
+    links = cut_lineage(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    # An existing link is one more row of its pair, which saves a join against all candidates.
+    pairs = two_step_counts(links).union(links.select("src", "dst", F.lit(None).cast("long")))
+    fresh = pairs.groupBy("src", "dst").agg(F.sum("common").alias("common"), F.count_if(F.col("common").isNull()).alias("linked"))
+    listed = g.vertices.where("known").select("id")
+    fresh = (
+        fresh.where((F.col("linked") == 0) & (F.col("src") != F.col("dst")))
+        .join(listed.withColumnRenamed("id", "src"), "src", "left_semi")
+        .join(listed.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    )
+    order = Window.partitionBy("src").orderBy(F.desc("common"), "dst")
+    ranked = fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(F.col("src").alias("id"), "rank", F.col("dst").alias("suggested_id"), "common")

@@ -65,12 +65,26 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -
     return index, best
 
 
-def kmeans_centres(points: DataFrame, columns: Sequence[str], model: KMeansModel) -> DataFrame:
-    """One row per cluster: the mean of its assigned points and their count."""
+def kmeans_centres(points: DataFrame, columns: Sequence[str], model: KMeansModel, within: float = 1e-4, max_rounds: int = 200) -> DataFrame:
+    """One row per cluster: its centre and the number of points nearest to it.
+
+    A fit may stop before its centres rest. They go on to the means of their nearest points, one
+    aggregation a round, until none moves by more than ``within``, so every centre returned is
+    the mean of the points counted for it. A centre without points is left out.
+    """
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    index, _ = nearest_centre(columns, centres)
-    assigned = points.select(index.alias("cluster"), *columns)
-    return assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns], F.count("*").alias("n"))
+    for _ in range(max_rounds):
+        index, _ = nearest_centre(columns, centres)
+        means = points.groupBy(index.alias("cluster")).agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in columns])
+        found = sorted(tuple(r) for r in means.where("cluster is not null").collect())
+        moved = max((abs(a - b) for i, _, *mean in found for a, b in zip(mean, centres[i])), default=0.0)
+        settled = moved <= within and len(found) == len(centres)
+        if settled or not found:
+            rows = [(i, *centres[i], n) for i, n, *_ in found]
+            ddl = ", ".join(["cluster int", *[f"{c} double" for c in columns], "n long"])
+            return points.sparkSession.createDataFrame(rows, ddl)
+        centres = [mean for _, _, *mean in found]
+    raise RuntimeError(f"k-means centres did not settle within {max_rounds} rounds")
 
 
 def kmeans_cost(points: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:

@@ -12,6 +12,7 @@ from tessella.operators.cells import live_cells
 from tessella.operators.sampling import split_points
 from tessella.plans.common import load, out_path, report
 from tessella.plans import sql_fragments as _q
+from tessella.session import cut_lineage
 from tessella.sources import feed as fd
 from tessella.sources.store import bulk_load, publish, read_published
 
@@ -54,27 +55,24 @@ def english_post_search(spark: SparkSession, root: str, terms: Sequence[str] = D
     return search.search_any(index, posts, terms)
 
 
-def _english_cells(spark: SparkSession, root: str, *, strict: bool, suffix: str | None) -> DataFrame:
-    feed = load(spark, root, "post_json")
+def _english_cells(feed: DataFrame, *, strict: bool, suffix: str | None) -> DataFrame:
     posts = fd.posts_in_language(fd.read_posts(feed, strict=strict, suffix=suffix), "en")
     return fd.posts_to_cells(posts)
 
 
-def ingest_posts_direct(spark: SparkSession, root: str) -> DataFrame:
-    """Strict ingest of the ``*.json`` feed files into a freshly replaced posts cell table.
+def ingest_direct(feed: DataFrame, target: str) -> DataFrame:
+    """Strict ingest of the ``*.json`` files of ``feed`` into the posts cell table ``target``, replaced whole.
 
     Any malformed line fails the job before the new table version is committed, so the
     previous table stays current. Reports the number of distinct English posts written.
     """
-    cells = _english_cells(spark, root, strict=True, suffix=".json")
-    target = out_path(spark, root, "posts_direct")
-    path = publish(cells, target)
-    stored = spark.read.parquet(path)
+    path = publish(_english_cells(feed, strict=True, suffix=".json"), target)
+    stored = feed.sparkSession.read.parquet(path)
     report("ingest_posts_direct", table=path, posts=stored.select("row_id").distinct().count())
     return stored.select("row_id", "family", "qualifier", "value")
 
 
-def bulk_load_ranges(spark: SparkSession, root: str, rate: float = 0.01, n: int = 10, seed: int = 42) -> DataFrame:
+def bulk_load_ranges(spark: SparkSession, root: str, rate: float | None = None, n: int = 10, seed: int = 42) -> DataFrame:
     """Per key-range file group of the bulk-loaded posts table: lowest and highest row id and cells.
 
     Runs the bulk load, then reads back the stored table with the file each cell lives in,
@@ -90,7 +88,7 @@ def bulk_load_ranges(spark: SparkSession, root: str, rate: float = 0.01, n: int
 
 
 def ingest_posts_bulk(
-    spark: SparkSession, root: str, rate: float = 0.01, n: int = 10, seed: int = 42
+    spark: SparkSession, root: str, rate: float | None = None, n: int = 10, seed: int = 42
 ) -> DataFrame:
     """Tolerant bulk load: quarantine bad lines, then write sorted, disjoint row-id ranges.
 
@@ -100,7 +98,7 @@ def ingest_posts_bulk(
     """
     feed = load(spark, root, "post_json")
     rejects_path = publish(fd.rejected_lines(feed), out_path(spark, root, "posts_rejects"))
-    cells = _english_cells(spark, root, strict=False, suffix=None)
+    cells = _english_cells(feed, strict=False, suffix=None)
     statuses = fd.parse_statuses(feed)
     splits = [r.split for r in _status_splits(statuses, rate, n, seed, least=0).orderBy("ordinal").collect()]
     path = bulk_load(cells, out_path(spark, root, "posts_bulk"), splits)
@@ -114,15 +112,21 @@ def ingest_posts_bulk(
     return stored.select("row_id", "family", "qualifier", "value")
 
 
-def post_split_points(spark: SparkSession, root: str, rate: float = 0.01, n: int = 10, seed: int = 42) -> DataFrame:
-    """``n - 1`` row-id split points from a sample of all feed status ids (language ignored)."""
+def post_split_points(spark: SparkSession, root: str, rate: float | None = None, n: int = 10, seed: int = 42) -> DataFrame:
+    """``n - 1`` row-id split points from a sample of all feed status ids (language ignored).
+
+    By default one id in a hundred is sampled, but a thousand of them where there are as many.
+    """
     statuses = fd.parse_statuses(load(spark, root, "post_json"), strict=False)
     return _status_splits(statuses, rate, n, seed)
 
 
-def _status_splits(statuses: DataFrame, rate: float, n: int, seed: int, least: int | None = None) -> DataFrame:
+def _status_splits(statuses: DataFrame, rate: float | None, n: int, seed: int, least: int | None = None) -> DataFrame:
     # Every status line is one draw, so repeated ids are sampled independently.
     ids = statuses.select("file", "line_no", F.col("s.id").cast("string").alias("row_id"))
+    if rate is None:
+        ids = cut_lineage(ids)  # counted and sampled, but parsed once
+        rate = min(1.0, max(0.01, 1000 / max(ids.count(), 1)))
     return split_points(ids, "row_id", rate, n, seed, sample_columns=["file", "line_no"], least=least)
 
 

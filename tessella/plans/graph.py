@@ -127,6 +127,19 @@ def adult_components(spark: SparkSession, root: str) -> DataFrame:
     return comps.join(g.vertices.select("id", "screen_name"), "id").select("id", "screen_name", "component")
 
 
+def follower_core_numbers(spark: SparkSession, root: str, max_iter: int = 500) -> DataFrame:
+    """How deep each account sits in the densely connected core of the follower graph: ``id, screen_name, core``."""
+    g = follow_graph(spark, root)
+    return G.core_numbers(g, max_iter).join(g.vertices.select("id", "screen_name"), "id").select("id", "screen_name", "core")
+
+
+def suggest_follows(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Whom each account might follow next: accounts that many of those it follows already follow."""
+    names = accounts(spark, root).select(F.col("id").alias("suggested_id"), F.col("screen_name").alias("suggested_name"))
+    found = G.suggest_links(follow_graph(spark, root), k)
+    return found.join(names, "suggested_id").select("id", "rank", "suggested_id", "suggested_name", "common")
+
+
 def follower_triangles(spark: SparkSession, root: str) -> DataFrame:
     return G.triangle_count(follow_graph(spark, root))
 
@@ -307,3 +320,16 @@ SOCIAL_GRAPH_REPORT_SQL = (
     " JOIN (" + OLDEST_FOLLOWER_SQL + ") o ON v.id = o.id"
     " LEFT JOIN (" + ADULT_COMPONENTS_SQL + ") a ON v.id = a.id"
 )
+
+SUGGEST_FOLLOWS_SQL = """
+WITH links AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+paths AS (
+    SELECT a.src AS id, b.dst AS suggested_id, count(*) AS common
+    FROM links a JOIN links b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2)
+SELECT id, rank, suggested_id, screen_name AS suggested_name, common FROM (
+    SELECT p.*, s.screen_name, row_number() OVER (PARTITION BY p.id ORDER BY common DESC, suggested_id) AS rank
+    FROM paths p JOIN accounts s ON s.account_id = p.suggested_id
+    WHERE p.id IN (SELECT account_id FROM accounts)
+    AND NOT EXISTS (SELECT 1 FROM links l WHERE l.src = p.id AND l.dst = p.suggested_id)) r
+WHERE rank <= 10
+"""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tessella.operators import ml
 from tessella.plans.common import load, report
-from tessella.plans.post_cells import located_posts
+from tessella.plans.post_cells import current_index, index_path, located_posts
 from tessella.plans.ratings import rating_facts
+from tessella.session import cut_lineage
+from tessella.sources.store import publish
 
 FEATURE_NAMES = ["age", "occupation", "male"]
 # Categorical positions and their number of values: occupation codes 0-20, male flag 0/1.
@@ -76,15 +78,24 @@ def rater_features(spark: SparkSession, root: str, columns: Sequence[str] = ("ag
 
 
 def kmeans_post_locations(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20, seed: int = 42) -> DataFrame:
-    """k-means centres of the located posts: ``cluster, lat, lon, n``."""
-    points = located_posts(spark, root).select("lat", "lon")
+    """k-means centres of the located posts: ``cluster, lat, lon, n``. They are stored for later use."""
+    return spark.read.parquet(_store_centres(spark, root, k, max_iter, seed))
+
+
+def _store_centres(spark: SparkSession, root: str, k: int, max_iter: int, seed: int) -> str:
+    points = cut_lineage(located_posts(spark, root).select("lat", "lon"))
     model = ml.kmeans_fit(points, ["lat", "lon"], k, max_iter, seed)
-    return ml.kmeans_centres(points, ["lat", "lon"], model).select("cluster", "lat", "lon", "n")
+    return publish(ml.kmeans_centres(points, ["lat", "lon"], model), index_path(spark, root, _centres_name(k, max_iter, seed)))
+
+
+def _centres_name(k: int, max_iter: int, seed: int) -> str:
+    return f"location_centres-{k}-{max_iter}-{seed}"
 
 
 def kmeans_cost(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20, seed: int = 42) -> DataFrame:
     """Within-cluster sum of squared distances to the nearest returned centre."""
-    centres_df = kmeans_post_locations(spark, root, k, max_iter, seed)
+    write = lambda spark, root: _store_centres(spark, root, k, max_iter, seed)
+    centres_df = current_index(spark, root, _centres_name(k, max_iter, seed), write)
     centres = [(r.lat, r.lon) for r in centres_df.orderBy("cluster").collect()]
     points = located_posts(spark, root).select("lat", "lon")
     return ml.kmeans_cost(points, ["lat", "lon"], centres).select("wssse", F.col("k").cast("int"))

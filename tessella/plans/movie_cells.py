@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import cells as K
 from tessella.plans.common import load, out_path, report
-from tessella.sources.store import TableMissing, path_exists, publish, read_batches, write_batch
+from tessella.sources.store import TableMissing, last_change, path_exists, publish, read_batches, write_batch
 
 
 def movie_cells_of(movies: DataFrame) -> DataFrame:
@@ -22,15 +20,16 @@ def movie_table_path(spark: SparkSession, root: str) -> str:
 
 
 def store_movie_cells(spark: SparkSession, root: str, version: int | None = None) -> str:
-    """Write the catalogue into the movie cell table (created if absent) at a version newer
-    than any already stored, so the new cells supersede older ones with the same key."""
+    """Write the catalogue into the movie cell table, created if absent; return the table's folder.
+
+    The cells get ``version``, by default the time of the catalogue's last change, so they
+    supersede those of older catalogues, and one that is stored already is not stored again.
+    """
     path = movie_table_path(spark, root)
     if version is None:
-        version = int(time.time() * 1000)
-        if path_exists(spark, path):
-            newest = read_batches(spark, path).agg(F.max("version")).first()[0]
-            if newest is not None and newest >= version:
-                version = newest + 1
+        version = last_change(spark, f"{root.rstrip('/')}/movies.parquet")
+    if path_exists(spark, f"{path}/batch=v{version:015d}/_SUCCESS"):
+        return path
     cells = movie_cells_of(load(spark, root, "movies")).withColumn("version", F.lit(version)).withColumn(
         "is_delete", F.lit(False)
     )
@@ -52,8 +51,10 @@ def read_movie_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comedy_titles(spark: SparkSession, root: str, s: str = "Comedy") -> DataFrame:
-    """Titles of movies whose genre family contains ``s``; reports the cell count and first cell."""
-    store_movie_cells(spark, root)
+    """Titles of movies whose genre family contains ``s``; reports the cell count and first cell.
+
+    Reads the table that ``write_movie_cells`` stores and fails if there is none.
+    """
     live = K.live_cells(read_movie_table(spark, root))
     first = K.first_cell(live).collect()
     report("comedy_titles", cells=live.count(), first=first[0].asDict() if first else None)

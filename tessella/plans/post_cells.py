@@ -12,7 +12,7 @@ from tessella.operators import cells as K
 from tessella.operators import geo, search
 from tessella.plans.common import load, out_path
 from tessella.plans import sql_fragments as _q
-from tessella.sources.feed import parse_statuses
+from tessella.sources.feed import feed_files, parse_statuses
 from tessella.sources.store import TableMissing, publish, read_published, source_print
 
 DEFAULT_TERMS = ("with", "from")
@@ -56,7 +56,7 @@ def lookup_post_rows(spark: SparkSession, root: str, keys: Sequence[str] | DataF
     fetches the stored state of every post that is being ingested again.
     """
     if keys is None:
-        statuses = parse_statuses(load(spark, root, "post_json"))
+        statuses = parse_statuses(feed_files(load(spark, root, "post_json")))
         keys = statuses.select(F.col("s.id").cast("string").alias("row_id"))
     hits = K.lookup_rows(post_cells(spark, root), keys)
     return K.live_cells(hits).select("row_id", "family", "qualifier", "value")
@@ -98,7 +98,7 @@ def post_terms(spark: SparkSession, root: str) -> DataFrame:
     return search.term_postings(live_texts(spark, root)).select("id", "term")
 
 
-def _index_path(spark: SparkSession, root: str, name: str) -> str:
+def index_path(spark: SparkSession, root: str, name: str) -> str:
     """Where an index of the posts table as it is now is kept; a changed table has another place."""
     return out_path(spark, root, f"{name}-{source_print(spark, f'{root}/tweet_cells.parquet')}")
 
@@ -106,7 +106,7 @@ def _index_path(spark: SparkSession, root: str, name: str) -> str:
 def current_index(spark: SparkSession, root: str, name: str, write) -> DataFrame:
     """The stored index of the current posts table; built by ``write`` only if there is none."""
     try:
-        return read_published(spark, _index_path(spark, root, name))
+        return read_published(spark, index_path(spark, root, name))
     except TableMissing:
         return spark.read.parquet(write(spark, root))
 
@@ -116,7 +116,7 @@ def write_term_index(spark: SparkSession, root: str) -> str:
     postings = search.term_postings(live_texts(spark, root))
     return publish(
         postings,
-        _index_path(spark, root, "term_index"),
+        index_path(spark, root, "term_index"),
         range_partition=(None, ["term", "id"]),
         sort_within=["term", "id"],
     )
@@ -171,7 +171,7 @@ def write_sharded_index(spark: SparkSession, root: str, shards: int = 10) -> str
     # files holding disjoint, sorted term ranges, however large a shard is.
     return publish(
         postings,
-        _index_path(spark, root, "sharded_index"),
+        index_path(spark, root, "sharded_index"),
         range_partition=(None, ["shard", "term", "id"]),
         partition_by=["shard"],
         sort_within=["shard", "term", "id"],
@@ -200,7 +200,7 @@ def located_posts(spark: SparkSession, root: str) -> DataFrame:
 def write_geo_index(spark: SparkSession, root: str) -> str:
     return publish(
         geo.geo_keys(located_posts(spark, root)),
-        _index_path(spark, root, "geo_index"),
+        index_path(spark, root, "geo_index"),
         range_partition=(None, ["z"]),
         sort_within=["z", "id"],
     )
@@ -296,7 +296,7 @@ ENUMERATE_POST_ROWS_SQL = (
 LOOKUP_POST_ROWS_SQL = (
     "SELECT row_id, family, qualifier, value FROM (" + _q.live_cells("tweet_cells") + ") lc"
     " WHERE row_id IN (SELECT CAST(CAST(json_extract(line, '$.id') AS BIGINT) AS VARCHAR) FROM post_json"
-    " WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.id') NOT IN ('NULL')"
+    " WHERE file LIKE '%.json' AND json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.id') NOT IN ('NULL')"
     " AND json_type(line, '$.text') NOT IN ('NULL') AND json_type(line, '$.user') NOT IN ('NULL')"
     " AND json_extract(line, '$.delete') IS NULL AND json_extract(line, '$.limit') IS NULL)"
 )

@@ -150,3 +150,12 @@ def source_print(spark: SparkSession, path: str) -> str:
         status = files.next()
         found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
+def last_change(spark: SparkSession, path: str) -> int:
+    """When the newest file of a table was written, in milliseconds since the epoch."""
+    fs, hpath = _fs(spark, path)
+    files, newest = fs.listFiles(hpath, True), 0
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    return newest

@@ -36,6 +36,7 @@ def test_pairs_found():
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def dataset(request):
     root = parity.data_dir(request.param)
+    movie_cells.store_movie_cells(request.getfixturevalue("spark"), root)
     return root, parity.duck(root)
 
 
