@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessella.functions.zorder import decode_lat, decode_lon, z_key, z_key_literal
+from tessella.functions.zorder import SCALE, WIDTH, decode_lat, decode_lon, z_key, z_key_literal
 
 
 @dataclass(frozen=True)
@@ -95,3 +95,51 @@ def box_scan_stats(index: DataFrame, box: Box) -> DataFrame:
         F.count_if(F.col("inside")).alias("n_kept"),
         F.count_if(~F.col("inside")).alias("n_discarded"),
     )
+
+
+def _inside(low: float, high: float, offset: float) -> tuple[int, int]:
+    """The least and greatest key numbers that decode to a degree between the two, both included."""
+    first, last = max(int((low + offset) * SCALE) - 2, 0), int((high + offset) * SCALE) + 2
+    while first / SCALE - offset < low:
+        first += 1
+    while last / SCALE - offset > high:
+        last -= 1
+    return first, last
+
+
+def tight_ranges(box: Box, digits: int = 8) -> list[tuple[str, str]]:
+    """Key ranges that together hold every key of the box and few others, within its single range.
+
+    Digit by digit the map falls into ten strips. Strips beside the box are dropped, those
+    wholly inside are kept as they are, and others are divided again, down to ``digits``, so the
+    number of ranges grows with the outline of the box and not with its area.
+    """
+    bounds = _inside(box.ll_lat, box.ur_lat, 90.0), _inside(box.ll_lon, box.ur_lon, 180.0)
+    low, high = box.z_range
+    found: list[tuple[str, str]] = []
+
+    def divide(prefix: str) -> None:
+        spans = [(int(prefix[i::2].ljust(WIDTH, "0")), int(prefix[i::2].ljust(WIDTH, "9"))) for i in (0, 1)]
+        if any(last < a or b < first for (first, last), (a, b) in zip(spans, bounds)):
+            return
+        if len(prefix) == digits or all(a <= first and last <= b for (first, last), (a, b) in zip(spans, bounds)):
+            first, last = max(prefix.ljust(2 * WIDTH, "0"), low), min(prefix.ljust(2 * WIDTH, "9"), high)
+            if found and int(found[-1][1]) + 1 == int(first):
+                found[-1] = (found[-1][0], last)
+            elif first <= last:
+                found.append((first, last))
+            return
+        for digit in "0123456789":
+            divide(prefix + digit)
+
+    if all(a <= b for a, b in bounds):
+        divide("")
+    return found
+
+
+def in_ranges(z: Column, ranges: list[tuple[str, str]]) -> Column:
+    """Whether a key lies in one of the ranges; a scan of a sorted index skips what lies between them."""
+    if len(ranges) < 2:
+        return z.between(*ranges[0]) if ranges else F.lit(False)
+    half = len(ranges) // 2
+    return in_ranges(z, ranges[:half]) | in_ranges(z, ranges[half:])

@@ -153,3 +153,10 @@ STREAM_TERM_INDEX_SQL = (
     + _q.terms("SELECT CAST(id AS VARCHAR) AS id, text FROM (" + ENGLISH_POSTS_SQL + ") e")
     + ") t"
 )
+
+STREAM_DAILY_HASHTAGS_SQL = (
+    "SELECT day, rank, hashtag, n_posts FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, hashtag) AS rank"
+    " FROM (SELECT CAST(p.created_at AS DATE) AS day, t.term AS hashtag, count(*) AS n_posts FROM (" + STREAM_TERM_INDEX_SQL + ") t"
+    " JOIN (" + ENGLISH_POSTS_SQL + ") p ON CAST(p.id AS VARCHAR) = t.id"
+    " WHERE starts_with(t.term, '#') AND p.created_at IS NOT NULL GROUP BY 1, 2) c) r WHERE rank <= 10"
+)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.operators import ml
+from tessella.operators import ml, recommend
 from tessella.plans.common import load, report
 from tessella.plans.post_cells import current_index, index_path, located_posts
 from tessella.plans.ratings import rating_facts
@@ -101,6 +101,26 @@ def kmeans_cost(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20,
     return ml.kmeans_cost(points, ["lat", "lon"], centres).select("wssse", F.col("k").cast("int"))
 
 
+def recommend_movies(spark: SparkSession, root: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """For each rater the ``k`` movies not rated yet that they would probably like best.
+
+    The latest rating of a movie counts, of equal times the highest. The model is fitted to four
+    fifths of them first, to report its error on the rest beside that of always giving the mean.
+    """
+    latest = F.max(F.struct("epoch_seconds", "rating"))["rating"].cast("double")
+    facts = cut_lineage(rating_facts(spark, root).groupBy(F.col("user_id").alias("user"), F.col("movie_id").alias("item")).agg(latest.alias("rating")))
+    split = ml.hash_split(facts, ["user", "item"], 0.8, seed)
+    tried = recommend.fit_tastes(split.where("is_train"), seed=seed)
+    error = lambda guess: F.sqrt(F.avg((F.col("rating") - guess) ** 2))
+    held_out = recommend.predict(tried, split.where("not is_train")).agg(error(F.col("prediction")).alias("rmse"), error(F.lit(tried.mean)).alias("of_mean")).first()
+    report("recommend_movies", held_out_rmse=held_out.rmse, rmse_of_training_mean=held_out.of_mean)
+    found = recommend.best_new_items(recommend.fit_tastes(facts, seed=seed), facts, k)
+    titles = load(spark, root, "movies").select("movie_id", "title")
+    return found.select(F.col("user").cast("long").alias("user_id"), "rank", F.col("item").cast("long").alias("movie_id"), "score").join(titles, "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "score"
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL stating the results of the jobs above (DuckDB dialect, over views named after the
 # tables); the tests compare each job with it.

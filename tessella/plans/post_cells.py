@@ -244,6 +244,20 @@ def geo_box_scan_stats(spark: SparkSession, root: str, box: Sequence[float] = DE
     return geo.box_scan_stats(geo_index(spark, root), _box(box))
 
 
+def search_geo_box_ranges(spark: SparkSession, root: str, box: Sequence[float] = DEFAULT_BOX, digits: int = 8) -> DataFrame:
+    """One row: index entries that a box search reads by one key range and by several tight ones.
+
+    The posts are found through the tight ranges and stored, with the columns of ``search_geo_box``.
+    """
+    b, index = _box(box), geo_index(spark, root)
+    tight = geo.in_ranges(F.col("z"), geo.tight_ranges(b, digits))
+    publish(_located_records(spark, root, geo.box_hits(index.where(tight), b)), out_path(spark, root, "geo_box_posts"))
+    counts = geo.box_candidates(index, b).agg(
+        F.count("*").alias("n_single"), F.count_if(tight).alias("n_tight"), F.count_if(tight & F.col("inside")).alias("n_kept")
+    )
+    return counts.withColumn("n_saved", F.col("n_single") - F.col("n_tight"))
+
+
 def search_terms_in_box(
     spark: SparkSession, root: str, terms: Sequence[str] = DEFAULT_TERMS, box: Sequence[float] = DEFAULT_BOX
 ) -> DataFrame:

@@ -159,3 +159,9 @@ def last_change(spark: SparkSession, path: str) -> int:
     while files.hasNext():
         newest = max(newest, files.next().getModificationTime())
     return newest
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A folder's full path on its file system, without scheme and host."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()

@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +74,25 @@ def test_located_records_pair_by_row(spark):
     )
     got = sorted(tuple(r) for r in geo.located_records(cells).collect())
     assert got == [("1", 38.5, -77.25), ("4", 0.0004, -180.0)]
+
+
+def test_tight_ranges_hold_the_box_and_only_squares_that_touch_it(spark):
+    rng = random.Random(8)
+    for _ in range(12):
+        lat, lon = rng.uniform(-90, 88), rng.uniform(-180, 177)
+        box = geo.Box(lat, lon, lat + rng.choice([0, 0.01, 0.7, 2]), lon + rng.choice([0, 0.05, 1.3, 3]))
+        ranges = geo.tight_ranges(box, 8)
+        assert ranges == sorted(ranges) and all(a <= b for a, b in ranges) and all(b < c for (_, b), (c, _) in zip(ranges, ranges[1:]))
+        points = [(rng.uniform(box.ll_lat - 0.3, box.ur_lat + 0.3), rng.uniform(box.ll_lon - 0.3, box.ur_lon + 0.3)) for _ in range(400)]
+        low, high = box.z_range
+        for a, b in points:
+            if not (-90 <= a <= 90 and -180 <= b <= 180):
+                continue
+            z = z_key_literal(a, b)
+            square = [int(z[i:8:2]) for i in (0, 1)]
+            # A square is kept if some key number in it decodes to a place in the box.
+            degrees = [np.arange(n * 10000, n * 10000 + 10000) / 100000 - offset for n, offset in zip(square, (90.0, 180.0))]
+            touches = all(((lo <= d) & (d <= hi)).any() for d, lo, hi in zip(degrees, (box.ll_lat, box.ll_lon), (box.ur_lat, box.ur_lon)))
+            assert any(x <= z <= y for x, y in ranges) == (touches and low <= z <= high)
+    world = geo.tight_ranges(geo.Box(-90, -180, 90, 180))
+    assert len(world) < 100

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+import parity
 from tessella.operators import cells as K
-from tessella.plans import counters, movie_cells
+from tessella.plans import counters, feed, models, movie_cells
 from tessella.plans.common import out_path
-from tessella.sources.store import TableMissing, read_batches
+from tessella.plans.post_cells import located_posts
+from tessella.sources.store import TableMissing, read_batches, read_published
 
 
 def rows(df):

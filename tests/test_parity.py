@@ -22,6 +22,7 @@ def _pairs():
     pairs["stream_counter_sums"] = (streams.stream_counter_sums, counters.STREAM_COUNTER_SUMS_SQL)
     pairs["stream_word_count"] = (streams.stream_word_count, text.STREAM_WORD_COUNT_SQL)
     pairs["stream_term_index"] = (streams.stream_term_index, feed.STREAM_TERM_INDEX_SQL)
+    pairs["stream_daily_hashtags"] = (streams.stream_daily_hashtags, feed.STREAM_DAILY_HASHTAGS_SQL)
     pairs["five_star_titles"] = (ratings.five_star_titles, ratings.FIVE_STAR_TITLES_SQL)
     return pairs
 
