@@ -23,12 +23,17 @@ from tessella.sources.tables import table
 
 # Masks by the fewest words of an item. Wherever a fifth of a long enough stretch is changed, one of them still fits.
 MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
     5: ("1111", "11101", "11011", "10111"),
     10: ("11111", "111011", "11010011"),
     13: ("11010111", "1110010011", "1110100000011"),
 }
 MIN_WORDS = 13
-LEAST_ITEM = min(MASKS)
+WHOLE = 3  # masks of so few words are whole items: one hit in a text is enough
+PHRASE = 5
 FILTER_BITS = 24
 
 
@@ -52,15 +57,15 @@ def _seeds(hashes: np.ndarray, bounds: np.ndarray, masks: Sequence[str]):
         yield mask, T.mix(total[at]), at
 
 
-def _item_seeds(items: DataFrame) -> DataFrame:
-    """``seed, item_id, at, item_words`` of every item."""
+def _item_seeds(items: DataFrame, least_words: int) -> DataFrame:
+    """``seed, item_id, at, item_words`` of every item of ``least_words`` or more."""
 
     def cut(batches):
         for batch in T.slices(batches):
             hashes, bounds = T.words(*T.utf8(batch.column("text")), marks=True)
             for row, item in enumerate(batch.column("item_id").to_pylist()):
                 own = hashes[bounds[row] : bounds[row + 1]]
-                if len(own) < LEAST_ITEM:
+                if len(own) < least_words:
                     continue
                 for _, seed, at in _seeds(own, np.array([0, len(own)]), masks_for(len(own))):
                     yield pa.RecordBatch.from_arrays(
@@ -94,22 +99,22 @@ def _longest_stretch(same: np.ndarray) -> tuple[int, int, int]:
     return start, end - start, int(same[start:end].sum())
 
 
-def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def leaks(docs: DataFrame, items: DataFrame, least_words: int = 1) -> DataFrame:
     """``doc_id, item_id, first_word, n_words, n_equal`` for each item found in a document.
 
     ``docs(doc_id, text, ...)`` and ``items(item_id, text, ...)``; words are lower-cased
     and split at white space and ASCII punctuation. An item that occurs several times in a document is
-    reported where most words agree. Items of fewer than five words, null and empty texts
-    match nothing. Rows that repeat an id are judged by their own texts and reported together.
+    reported where most words agree. Items of one to four words must occur exactly. Items of
+    fewer than ``least_words`` and null and empty texts match nothing. Rows that repeat an id are judged by their own texts and reported together.
     """
-    return _found(docs, items).groupBy("doc_id", "item_id").agg(
+    return _found(docs, items, least_words).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("n_equal", -F.col("first_word"), "n_words")).alias("b")
     ).select("doc_id", "item_id", (-F.col("b.col2")).alias("first_word"), "b.n_words", "b.n_equal")
 
 
-def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _found(docs: DataFrame, items: DataFrame, least_words: int) -> DataFrame:
     items = items.select(F.col("item_id").cast("string"), F.lower("text").alias("text"))
-    seeds = cut_lineage(_item_seeds(items).distinct())
+    seeds = cut_lineage(_item_seeds(items, max(least_words, 1)).distinct())
     passing = _bit_filter(seeds)
     sizes = seeds.select(F.least("item_words", F.lit(MIN_WORDS))).distinct().collect()
     masks = sorted({m for r in sizes for m in masks_for(r[0])})
@@ -119,10 +124,14 @@ def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
         for batch in T.slices(batches):
             hashes, bounds = T.words(*T.utf8(batch.column("text")), marks=True)
             keys = batch.column("text_key")
-            for _, seed, at in _seeds(hashes, bounds, masks):
+            for mask, seed, at in _seeds(hashes, bounds, masks):
                 top = seed >> np.uint64(64 - FILTER_BITS)
                 hit = np.flatnonzero((passing[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63))) & np.uint64(1))
                 row = np.searchsorted(bounds, at[hit], "right") - 1
+                if len(mask) <= WHOLE and len(hit):
+                    order = np.lexsort((at[hit], seed[hit], row))
+                    new = np.append(True, (np.diff(row[order]) != 0) | (seed[hit][order][1:] != seed[hit][order][:-1]))
+                    hit, row = hit[order][new], row[order][new]
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(row)), pa.array(seed[hit].view(np.int64)), pa.array(at[hit] - bounds[row])], ["text_key", "seed", "doc_at"]
                 )
@@ -180,9 +189,12 @@ def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose texts contain no item; columns stay as they are."""
-    leaked = cut_lineage(_found(docs, items).select("text_key").distinct()).withColumnRenamed("text_key", "_leaked")
+def without_leaks(docs: DataFrame, items: DataFrame, least_words: int = PHRASE) -> DataFrame:
+    """The rows of ``docs`` whose texts contain no item; columns stay as they are.
+
+    Items of fewer than ``least_words`` are left aside: any text may hold such a phrase.
+    """
+    leaked = cut_lineage(_found(docs, items, least_words).select("text_key").distinct()).withColumnRenamed("text_key", "_leaked")
     return docs.join(leaked, _text_key() == F.col("_leaked"), "left_anti")
 
 

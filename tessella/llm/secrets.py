@@ -25,7 +25,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 LOGIN = r"""(?i:username|user|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-KEY = r"(?<![A-Za-z0-9/+=])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
+# A bare key has upper and lower case letters and digits.
+KEY = r"(?<![A-Za-z0-9/+=_-])(?=[a-z0-9/+_-]*[A-Z])(?=[A-Z0-9/+_-]*[a-z])(?=[A-Za-z/+_-]*[0-9])[A-Za-z0-9/+_-]{20,}={0,2}(?![A-Za-z0-9/+=_-])"
 ENDPOINT = r"""\bhttps?://[^\s"'<>]+"""
 
 # Part kinds in the order in which equal starts are listed.
@@ -136,7 +137,8 @@ def redact(docs: DataFrame) -> DataFrame:
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text")))
     spans = F.array_sort(F.concat("strong_spans", "linked_spans"))
     masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(F.col("text"))
-    return link(scan(docs)).withColumn("text", masked).select(names)
+    # Stored, because linking reads the spans twice and a scan costs more than a read.
+    return link(cut_lineage(scan(docs))).withColumn("text", masked).select(names)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
