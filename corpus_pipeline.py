@@ -16,18 +16,21 @@ from tessella.sources.tables import table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents scored below the threshold by a model of the labelled ones."""
+    """Documents scored below the threshold by a model of the labelled ones, and those without text."""
     model = toxicity.fit(docs, table(spark, root, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    own = {"toxicity": "_own_toxicity"}  # a column of that name is kept as it is
+    scored = toxicity.score(docs.withColumnsRenamed(own), model)
+    kept = (F.col("toxicity") < toxicity.THRESHOLD) | (F.coalesce(F.length("text"), F.lit(0)) == 0)
+    return scored.where(kept).drop("toxicity").withColumnsRenamed({b: a for a, b in own.items()}).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs."""
+    """One document of each group that shares four fifths of its five-word runs; texts without words stay."""
     return minhash.one_of_each(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items of five words or more; null and empty texts stay."""
     return decontaminate.without_leaks(docs, table(spark, root, "benchmark"))
 
 
@@ -38,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document; none for an empty text, null for a null one."""
     return pieces.encoded_documents(docs, pieces.read_model())
 
 

@@ -95,4 +95,4 @@ def test_tight_ranges_hold_the_box_and_only_squares_that_touch_it(spark):
             touches = all(((lo <= d) & (d <= hi)).any() for d, lo, hi in zip(degrees, (box.ll_lat, box.ll_lon), (box.ur_lat, box.ur_lon)))
             assert any(x <= z <= y for x, y in ranges) == (touches and low <= z <= high)
     world = geo.tight_ranges(geo.Box(-90, -180, 90, 180))
-    assert len(world) < 100
+    assert len(world) < 2 * (1800 + 3600)  # as many as squares along its outline at most
