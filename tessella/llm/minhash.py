@@ -209,6 +209,8 @@ def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     gone = cut_lineage(classes.where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct())
     twice = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_twice")))
     left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (_text_key() == F.col("_gone_text")), "left_anti")
+    if twice.isEmpty():  # texts are dealt out once, not for each kind of row
+        return left
     again = F.col("doc_id").eqNullSafe(F.col("_twice"))
     return left.join(twice, again, "left_anti").union(left.join(twice, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
