@@ -399,14 +399,14 @@ def component_labels(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         both = state.union(state.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         # Stored before the join: Spark can split a hot centre only where no aggregate stands in between.
         centre = cut_lineage(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
-        large = cut_lineage(
+        large = (
             both.where(F.col("dst") > F.col("src"))
             .join(centre, "src")
             .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
             .distinct()
         )
         # Every edge now points from the larger to the smaller vertex.
-        low = cut_lineage(large.groupBy("src").agg(F.min("dst").alias("m")))
+        low = large.groupBy("src").agg(F.min("dst").alias("m"))
         small = (
             large.join(low, "src")
             .select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst"))
