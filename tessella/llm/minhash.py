@@ -153,7 +153,8 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, shingle: int, percent: int)
                 ["rep", "set_key", "values"],
             )
 
-    wanted = docs.join(clusters.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    reps = clusters.select(F.col("rep").alias("doc_id"))
+    wanted = T.split_by_keys(docs, docs["doc_id"], reps)[0].join(reps, "doc_id", "left_semi")
     values = wanted.select("doc_id", "text").mapInArrow(full_sets, "rep long, set_key binary, values binary")
     return component_labels(T.group_links(cut_lineage(values.join(clusters, ["rep", "set_key"])), "cluster", "node", "values", lambda sets: overlaps(sets, percent)))
 
@@ -208,7 +209,8 @@ def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     classes = _classes(docs.select(F.col("doc_id").cast("long"), "text"), shingle, percent)
     gone = cut_lineage(classes.where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct())
     twice = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_twice")))
-    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (_text_key() == F.col("_gone_text")), "left_anti")
+    doubtful, sure = T.split_by_keys(docs, docs["doc_id"].cast("long"), gone.select("_gone"))
+    left = sure.union(doubtful.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (_text_key() == F.col("_gone_text")), "left_anti"))
     if twice.isEmpty():  # texts are dealt out once, not for each kind of row
         return left
     again = F.col("doc_id").eqNullSafe(F.col("_twice"))

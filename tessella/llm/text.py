@@ -20,6 +20,7 @@ from tessella.session import cut_lineage
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 2 << 20
 BLOCK_BYTES = 16 << 20
+KEY_BITS = 1 << 26
 
 
 def fold_remainder(key: Column, folds: int) -> Column:
@@ -183,6 +184,24 @@ def forest(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[n
     return out
 
 
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among the one-column ``keys`` of its type, and those where it surely is not.
+
+    Every key sets one bit of a map of ``KEY_BITS`` (8 MB), which is broadcast however many keys there
+    are. An exact join then has to shuffle the first part only. Where keys far outnumber the bits
+    nearly all rows fall into it, which costs speed, not rows. Nulls count as a key like others.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(KEY_BITS)) + 1
+    own = slot(keys[keys.columns[0]])
+    maps = keys.groupBy(F.bitmap_bucket_number(own).alias("_map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(own)).alias("_bits"))
+    maps = cut_lineage(maps)
+    place = F.bitmap_bit_position(slot(key))
+    byte = F.conv(F.hex(F.substring(maps["_bits"], (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.join(F.broadcast(maps), F.bitmap_bucket_number(slot(key)) == maps["_map"], "left")
+    return tuple(marked.where(c).select(*[rows[name] for name in rows.columns]) for c in (held, ~held))
+
+
 Prepare = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 

@@ -51,3 +51,17 @@ def test_stages_take_empty_tables(spark, tables):
     for _, stage in corpus_pipeline.STAGES:
         docs = cut_lineage(stage(spark, docs, tables))
         assert docs.count() == 0
+
+
+def test_split_by_keys_is_exact_on_the_sure_side(spark):
+    from tessella.llm.text import split_by_keys
+
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id) AS id", "id AS _bits")
+    for wanted in ([3, 4999, None], [], list(range(0, 5000, 2))):
+        keys = spark.createDataFrame([(w,) for w in wanted], "k long")
+        maybe, sure = split_by_keys(rows, rows["id"], keys)
+        assert maybe.columns == sure.columns == rows.columns
+        maybe, sure = ([r.id for r in part.collect()] for part in (maybe, sure))
+        held = set(wanted)
+        assert len(maybe) + len(sure) == 5000
+        assert not held & set(sure) and len(maybe) < len(held) + 50
