@@ -167,6 +167,21 @@ def title_gender_rating(spark: SparkSession, root: str) -> DataFrame:
     return facts.groupBy("title", "gender").agg(F.avg("rating").alias("mean_rating")).orderBy("title")
 
 
+def genre_audience_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and their mean by genre, gender and age band, and with any of the three left open (null).
+
+    A rating counts in each genre of its movie, but once where the genre is open. Ratings are
+    summed up by movie and audience before genres multiply them.
+    """
+    by_movie = rating_facts(spark, root).groupBy("movie_id", "gender", "age").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    parts = F.array_distinct(F.filter(F.split("genres", "[|]"), lambda g: g != ""))
+    genres = movies(spark, root).select("movie_id", F.explode(F.concat(F.array(F.lit(None).cast("string")), parts)).alias("genre"))
+    audiences = by_movie.join(genres, "movie_id").groupBy("genre", "gender", "age").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    levels = [[], ["gender"], ["age"], ["gender", "age"]]
+    report = audiences.groupingSets([["genre", *level] for level in levels], "genre", "gender", "age")
+    return report.agg(F.sum("n").alias("n_ratings"), (F.sum("stars") / F.sum("n")).alias("mean_rating"))
+
+
 # ---------------------------------------------------------------------------
 # SQL stating the results of the jobs above (DuckDB dialect, over views named after the
 # tables); the tests compare each job with it.
@@ -217,3 +232,11 @@ SELECT m.title, u.gender, avg(r.rating) AS mean_rating
 FROM ratings r JOIN raters u ON r.user_id = u.user_id JOIN movies m ON r.movie_id = m.movie_id
 WHERE u.age >= 20 AND u.age < 40 GROUP BY m.title, u.gender ORDER BY m.title
 """
+
+GENRE_AUDIENCE_REPORT_SQL = (
+    "WITH f AS (" + RATING_FACTS_SQL + "), g AS (SELECT f.*, unnest(list_distinct(string_split(m.genres, '|'))) AS genre"
+    " FROM f JOIN movies m USING (movie_id))"
+    " SELECT genre, gender, age, count(*) AS n_ratings, avg(rating) AS mean_rating FROM g WHERE genre <> ''"
+    " GROUP BY GROUPING SETS ((genre), (genre, gender), (genre, age), (genre, gender, age))"
+    " UNION ALL SELECT NULL, gender, age, count(*), avg(rating) FROM f GROUP BY CUBE (gender, age)"
+)
