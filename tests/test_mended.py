@@ -119,7 +119,7 @@ def test_a_second_search_builds_nothing(spark, sf001):
     from tessella.plans import post_cells
 
     first = post_cells.search_any_terms(spark, sf001).count()
-    path = post_cells._index_path(spark, sf001, "term_index")
+    path = post_cells.index_path(spark, sf001, "term_index")
     version = store.latest_version_path(spark, path)
     assert post_cells.search_any_terms(spark, sf001).count() == first
     assert store.latest_version_path(spark, path) == version
