@@ -103,11 +103,24 @@ def with_nominal_metadata(features: Column, names: Sequence[str], nominal: dict[
     return features.alias("features", metadata=meta)
 
 
+# Training rows of one task. They are cached at about 100 bytes each.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_rows(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` in partitions of at most about ``rows_per_task`` rows; few rows stay as they are.
+
+    Well compressed files give partitions of very many rows, all of which an estimator caches.
+    """
+    parts = -(-df.count() // rows_per_task)
+    return df.repartition(parts) if parts > 1 else df
+
+
 def tree_fit(
-    train: DataFrame, names: Sequence[str], nominal: dict[int, int], max_depth: int = 5, max_bins: int = 32, seed: int = 42
+    train: DataFrame, names: Sequence[str], nominal: dict[int, int], max_depth: int = 5, max_bins: int = 32, seed: int = 42, rows_per_task: int = ROWS_PER_TASK
 ) -> DecisionTreeRegressionModel:
     """Regression tree with variance impurity; ``nominal`` positions are categorical."""
-    data = train.select(
+    data = spread_rows(train, rows_per_task).select(
         F.col("label"), with_nominal_metadata(array_to_vector("features"), names, nominal)
     )
     est = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, impurity="variance", seed=seed)
@@ -135,6 +148,7 @@ __all__ = [
     "kmeans_cost",
     "kmeans_fit",
     "mean_absolute_error",
+    "spread_rows",
     "tree_fit",
     "tree_predict",
     "vector_to_array",

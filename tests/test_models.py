@@ -61,3 +61,11 @@ def test_feature_array_rejects_nulls(spark):
     df = spark.createDataFrame([(1, None)], "a int, b int")
     with pytest.raises(Exception):
         df.select(ml.feature_array(df, ["a", "b"])).collect()
+
+
+def test_training_rows_are_spread_by_their_number(spark):
+    rows = spark.range(95).coalesce(1)
+    spread = ml.spread_rows(rows, 10)
+    assert spread.rdd.getNumPartitions() == 10
+    assert sorted(r.id for r in spread.collect()) == list(range(95))
+    assert ml.spread_rows(rows, 100).rdd.getNumPartitions() == 1
