@@ -69,3 +69,11 @@ def test_training_rows_are_spread_by_their_number(spark):
     assert spread.rdd.getNumPartitions() == 10
     assert sorted(r.id for r in spread.collect()) == list(range(95))
     assert ml.spread_rows(rows, 100).rdd.getNumPartitions() == 1
+
+
+def test_tree_does_not_depend_on_how_rows_are_spread(spark):
+    features = F.array(F.pmod("id", F.lit(7)).cast("double"), F.pmod("id", F.lit(2)).cast("double"))
+    rows = spark.range(280).select(F.pmod("id", F.lit(7)).cast("double").alias("label"), features.alias("features"))
+    for per_task in (20, 1000):
+        model = ml.tree_fit(rows, ["a", "b"], {1: 2}, rows_per_task=per_task)
+        assert ml.mean_absolute_error(ml.tree_predict(model, rows)).first().mae == 0
