@@ -294,6 +294,8 @@ def page_rank(
     max_iter: int = 200,
     fixed_iter: int | None = None,
     check_every: int = 3,
+    edges_per_share: int = 100_000,
+    many_edges: int = 1_000_000,
 ) -> tuple[DataFrame, int]:
     """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum(r(u) / out_deg(u))`` over every edge.
 
@@ -301,28 +303,41 @@ def page_rank(
     not redistribute. Runs until the largest change of one round is below ``tol`` (or
     exactly ``fixed_iter`` rounds). Every ``check_every`` rounds the state is saved to
     the checkpoint folder and the last round's change is read from it; each row keeps
-    its previous rank, so the check needs no extra join. Returns ``(ranks(id, rank),
-    rounds)`` and raises ``NotConverged`` at ``max_iter``.
+    its previous rank, so the check needs no extra join. Beyond ``many_edges`` every round
+    is saved, since a plan of several rounds passes over the edges more than once for each.
+    Returns ``(ranks(id, rank), rounds)`` and raises ``NotConverged`` at ``max_iter``.
     """
     edges = g.edges.select("src", "dst")
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_deg"))
-    # Each edge carries 1/out_deg(src), so a round is one join and one sum.
-    weighted = _loop_edges(
-        edges.join(out_deg.withColumnRenamed("id", "src"), "src").select(
-            "src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")
-        )
+    # Each vertex knows its out-degree, and the edges lie sorted by source, so a round moves ranks and
+    # sums but no edges. The edges of a source with very many are dealt over several shares.
+    out_deg = cut_lineage(
+        edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_deg")).withColumn("shares", F.ceil(F.col("out_deg") / edges_per_share).cast("int"))
+    )
+    many = out_deg.where("shares > 1").select(F.col("id").alias("src"), "shares")
+    share = F.pmod(F.monotonically_increasing_id(), F.coalesce("shares", F.lit(1))).cast("int")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (
+        edges.join(F.broadcast(many), "src", "left")
+        .select("src", share.alias("share"), "dst")
+        .repartition(parts, "src", "share")
+        .sortWithinPartitions("src", "share")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    state = cut_lineage(
+        g.vertices.select("id").join(out_deg, "id", "left").select("id", "out_deg", "shares", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("prev"))
     )
-    state = cut_lineage(g.vertices.select("id", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("prev")))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    large = edges.count() > many_edges
     cap = fixed_iter if fixed_iter is not None else max_iter
     rounds, done = 0, fixed_iter is not None
     while rounds < cap:
         contrib = (
-            weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
+            dealt.join(state.where("shares > 0").select(F.col("id").alias("src"), every_share, (F.col("rank") / F.col("out_deg")).alias("sent")), ["src", "share"])
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
+            .agg(F.sum("sent").alias("s"))
         )
-        state = state.select("id", F.col("rank").alias("prev")).join(contrib, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"), "prev"
+        state = state.select("id", "out_deg", "shares", F.col("rank").alias("prev")).join(contrib, "id", "left").select(
+            "id", "out_deg", "shares", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"), "prev"
         )
         rounds += 1
         if rounds % check_every == 0 or rounds == cap:
@@ -332,7 +347,9 @@ def page_rank(
                 if delta is None or delta < tol:
                     done = True
                     break
-    weighted.unpersist()
+        elif large:
+            state = cut_lineage(state)
+    dealt.unpersist()
     _ensure_converged("page_rank", rounds, cap, done)
     return state.select("id", "rank"), rounds
 

@@ -139,3 +139,15 @@ def test_vertex_joins_and_triplet_mapping(social, spark):
     mapped = G.map_triplets(social, {"age": "sa"}, {"age": "da"}, gap=F.col("da") - F.col("sa"))
     gaps = sorted((r.src, r.dst, r.gap) for r in mapped.edges.collect())
     assert gaps[0] == (2, 1, 1) and set(mapped.edges.columns) == {"src", "dst", "weight", "gap"}
+
+
+def test_page_rank_of_dealt_sources_equals_the_plain_one(spark):
+    """Source 1 has most of the edges, some of them twice; its edges are dealt over many shares."""
+    rows = [(1, i % 40) for i in range(60)] + [(i, 1) for i in range(2, 9)] + [(i, i + 1) for i in range(5, 30)]
+    g = G.edge_list_graph(spark.createDataFrame(rows, "src long, dst long"))
+    plain, rounds = G.page_rank(g, fixed_iter=4)
+    dealt, same_rounds = G.page_rank(g, fixed_iter=4, edges_per_share=3, many_edges=10)
+    expected = {r.id: r["rank"] for r in plain.collect()}
+    found = {r.id: r["rank"] for r in dealt.collect()}
+    assert found.keys() == expected.keys() and rounds == same_rounds
+    assert all(abs(found[i] - expected[i]) < 1e-9 for i in found)
