@@ -180,9 +180,10 @@ def _found(docs: DataFrame, items: DataFrame, least_words: int) -> DataFrame:
                 keep, pa.schema([("doc_id", pa.int64()), ("text_key", pa.string()), ("item_id", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("n_equal", pa.int64())])
             )
 
-    found = docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(places, "text_key").mapInArrow(
+    # Stored, since a task that cuts and compares at once would keep two Python workers.
+    found = cut_lineage(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(places, "text_key").mapInArrow(
         stretches, "doc_id long, text_key string, item_id string, doc_at long, item_at long, doc_words binary"
-    )
+    ))
     words = items.where("text is not null").mapInArrow(item_hashes, "item_id string, words binary").distinct()
     return found.join(words, "item_id").mapInArrow(
         compare, "doc_id long, text_key string, item_id string, first_word long, n_words long, n_equal long"
