@@ -303,8 +303,13 @@ def page_rank(
     not redistribute. Runs until the largest change of one round is below ``tol`` (or
     exactly ``fixed_iter`` rounds). Every ``check_every`` rounds the state is saved to
     the checkpoint folder and the last round's change is read from it; each row keeps
-    its previous rank, so the check needs no extra join. Beyond ``many_edges`` every round
+    its two previous ranks, so the check needs no extra join. Beyond ``many_edges`` every round
     is saved, since a plan of several rounds passes over the edges more than once for each.
+
+    Changes soon shrink by about the same factor every round. So where the run goes on until it
+    settles, ranks jump after a check to where such changes would end. Rounds go on from there as
+    before, which come to the same ranks from any start, and only their own changes are tested.
+    Once a jump leaves more change than plain rounds would, there are no further ones.
     Returns ``(ranks(id, rank), rounds)`` and raises ``NotConverged`` at ``max_iter``.
     """
     edges = g.edges.select("src", "dst")
@@ -326,27 +331,39 @@ def page_rank(
     state = cut_lineage(
         g.vertices.select("id").join(out_deg, "id", "left").select("id", "out_deg", "shares", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("prev"))
     )
+    last, earlier = F.col("rank") - F.col("prev"), F.col("prev") - F.col("before")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     large = edges.count() > many_edges
     cap = fixed_iter if fixed_iter is not None else max_iter
-    rounds, done = 0, fixed_iter is not None
+    rounds, checked, allowed, done = 0, 0, float("inf"), fixed_iter is not None
     while rounds < cap:
         contrib = (
             dealt.join(state.where("shares > 0").select(F.col("id").alias("src"), every_share, (F.col("rank") / F.col("out_deg")).alias("sent")), ["src", "share"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum("sent").alias("s"))
         )
-        state = state.select("id", "out_deg", "shares", F.col("rank").alias("prev")).join(contrib, "id", "left").select(
-            "id", "out_deg", "shares", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"), "prev"
+        state = state.select("id", "out_deg", "shares", F.col("rank").alias("prev"), F.col("prev").alias("before")).join(contrib, "id", "left").select(
+            "id", "out_deg", "shares", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"), "prev", "before"
         )
         rounds += 1
         if rounds % check_every == 0 or rounds == cap:
-            state, figures = cut_lineage_observed(state, delta=F.max(F.abs(F.col("rank") - F.col("prev"))))
+            state, figures = cut_lineage_observed(
+                state, delta=F.max(F.abs(last)), moved=F.sum(F.abs(last)), along=F.sum(last * earlier), size=F.sum(earlier * earlier)
+            )
             if fixed_iter is None:
                 delta = figures["delta"]
                 if delta is None or delta < tol:
                     done = True
                     break
+                # A round passes on at most this share of the sum of all changes.
+                share_kept = 1.0 - reset
+                if figures["moved"] > allowed * (1 + 1e-9):
+                    allowed = 0.0
+                elif rounds - checked > 2 and figures["size"] and share_kept < 1:
+                    factor = min(max(figures["along"] / figures["size"], 0.0), share_kept)
+                    state = state.withColumn("rank", F.col("rank") + last * F.lit(factor / (1.0 - factor)))
+                    allowed = figures["moved"] * share_kept**check_every
+                checked = rounds
         elif large:
             state = cut_lineage(state)
     dealt.unpersist()

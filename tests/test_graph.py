@@ -151,3 +151,15 @@ def test_page_rank_of_dealt_sources_equals_the_plain_one(spark):
     found = {r.id: r["rank"] for r in dealt.collect()}
     assert found.keys() == expected.keys() and rounds == same_rounds
     assert all(abs(found[i] - expected[i]) < 1e-9 for i in found)
+
+
+def test_page_rank_settles_in_few_rounds(spark):
+    """Vertex 0 keeps most of what it gets, so plain rounds fill it slowly: they would need 48."""
+    rows = [(0, 0)] * 9 + [(0, 999)] + [(i, 0) for i in range(1, 201)]
+    ranks, rounds = G.page_rank(G.edge_list_graph(spark.createDataFrame(rows, "src long, dst long")), tol=1e-4)
+    hub = (0.15 + 0.85 * 0.15 * 200) / (1 - 0.85 * 0.9)
+    expected = {0: hub, 999: 0.15 + 0.085 * hub} | {i: 0.15 for i in range(1, 201)}
+    found = as_dict(ranks, "id", "rank")
+    assert found.keys() == expected.keys()
+    assert all(abs(found[i] - expected[i]) < 1e-3 * expected[i] for i in expected)
+    assert rounds < 20
