@@ -38,3 +38,18 @@ def test_tastes_beat_the_mean_where_there_are_any(spark, ratings):
     assert error < 1.0
     unknown = recommend.predict(tastes, spark.createDataFrame([(999, 1)], "user int, item int")).first()
     assert unknown.prediction == tastes.mean
+
+
+def test_only_items_that_can_matter_are_scored(spark, monkeypatch):
+    """Factors are made up: all scores tie for user 1, and items beyond the first 20 are too short for the rest."""
+    vectors = "id int, features array<float>"
+    users = spark.createDataFrame([(1, [0.0, 0.0])] + [(i, [1.0, i / 10]) for i in range(2, 9)], vectors)
+    items = spark.createDataFrame([(i, [2.0, i / 10] if i > 180 else [0.001, 0.0]) for i in range(200)], vectors)
+    rated = spark.createDataFrame([(1, 0), (2, 199)], "user int, item int")
+    scored, meet = [], recommend._meet
+    monkeypatch.setattr(recommend, "_meet", lambda mean, k, u, i, p: scored.append(u.join(i, ["ub", "ib"]).count()) or meet(mean, k, u, i, p))
+    found = {}
+    for r in recommend.best_new_items(recommend.Tastes(3.0, users, items), rated, 3, 20).orderBy("user", "rank").collect():
+        found.setdefault(r.user, []).append(r.item)
+    assert found == {1: [1, 2, 3], 2: [198, 197, 196]} | {i: [199, 198, 197] for i in range(3, 9)}
+    assert sum(scored) < 8 * 200 / 2
